@@ -60,3 +60,12 @@ def assert_same(spark_df, con, sql: str, columns=None, digits: int = 6, float_to
                 assert abs(a - b) <= float_tol * max(1.0, abs(b)), f"{c}: {a} != {b} in {g} vs {w}"
             else:
                 assert a == b, f"{c}: {a!r} != {b!r} in {g} vs {w}"
+
+
+def assert_frames_close(got, want, digits: int = 9):
+    """Two Spark DataFrames hold the same rows up to float rounding."""
+    cols = got.columns
+    a = sorted((tuple(_norm(v, digits) for v in r) for r in got.select(*cols).collect()), key=_key)
+    b = sorted((tuple(_norm(v, digits) for v in r) for r in want.select(*cols).collect()), key=_key)
+    assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
+    assert a == b
