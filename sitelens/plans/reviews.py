@@ -183,3 +183,10 @@ p AS (SELECT place_key, count(*) AS times, arg_min(k, scraped_at) AS fk, arg_min
 SELECT place_key, fs AS first_score, ls AS last_score, ls - fs AS delta, fa AS first_at, la AS last_at
 FROM p WHERE times >= 2 AND fk = 1 AND lk = 1
 """
+
+
+def run_classify_review_text(spark: SparkSession, base: str, loader=None,
+                             labels=("Negative", "Neutral", "Positive")) -> DataFrame:
+    """Label review texts with a sentiment model when one is supplied, else with the word lists."""
+    from sitelens.ml.classify import classify_texts
+    return classify_texts(_reviews(spark, base), loader, labels)
