@@ -38,8 +38,9 @@ def radius_counts(probe: DataFrame, build: DataFrame, radius_m: float = 500.0,
     non-null category.  Probe points with no neighbour get 0.
     """
     edge = 2.0 * radius_m
-    p = _weighted_points(probe, lat, lon, category).drop("_w")
     b = _weighted_points(build, lat, lon, category)
+    # A self-join shares one grouped table, so Spark reuses its shuffle for both sides.
+    p = b.drop("_w") if probe is build else _weighted_points(probe, lat, lon, category).drop("_w")
     b = b.select(F.col("_lat").alias("_blat"), F.col("_lon").alias("_blon"), F.col("_cat").alias("_bcat"),
                  "_w", F.col("_x").alias("_bx"), F.col("_y").alias("_by"), F.col("_z").alias("_bz"),
                  _cube(F.col("_x"), edge).alias("_cx"), _cube(F.col("_y"), edge).alias("_cy"),

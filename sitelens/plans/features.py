@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from sitelens.operators import listings as L
 from sitelens.operators import spatial, stats
 from sitelens.plans.licences import PREPARED_LICENCES_SQL, prepared_licences
 from sitelens.plans.listings import GEOCODED_LISTINGS_SQL, geocoded_listings
+from sitelens.plans.catalog import published, published_path
 from sitelens.session import run_folder
 from sitelens.sources.sinks import write_feature_collection, write_feature_table
 from sitelens.sources.tables import read_table
@@ -21,19 +20,6 @@ FEATURE_COLUMNS = ["business_name", "address", "primary_category", "latitude", "
                    "review_count", "price_level", "competitor_count", "similar_cuisine_count", "success_score"]
 MIN_LISTINGS = 50
 
-# Feature tables already written in this session, by (application, input folder, input file times).
-_PUBLISHED: dict[tuple, str] = {}
-
-
-def _inputs_stamp(base: str) -> tuple:
-    names = ("review_feed", "overview_feed", "gazetteer", "licences")
-    stamp = []
-    for n in names:
-        p = f"{base.rstrip('/')}/{n}.parquet"
-        stamp.append(os.path.getmtime(p) if os.path.exists(p) else None)
-    return tuple(stamp)
-
-
 def choose_source(spark: SparkSession, base: str) -> DataFrame:
     """Geocoded listings when there are more than 50, else the prepared licences, in one schema."""
     listings = geocoded_listings(spark, base)
@@ -54,19 +40,25 @@ def build_features(spark: SparkSession, base: str, radius_m: float = 500.0) -> D
     lineage), medians are computed from it, and the scored table is written with
     its feature name list.  Later queries in the session read that table.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(base) if "://" not in base else base,
-           _inputs_stamp(base) if "://" not in base else None, radius_m)
-    if key in _PUBLISHED:
-        return spark.read.parquet(f"{_PUBLISHED[key]}/table")
-    folder = run_folder(spark, "features")
-    counted = spatial.with_competitor_counts(choose_source(spark, base), radius_m=radius_m)
-    counted.write.mode("overwrite").parquet(f"{folder}/counted")
-    counted = spark.read.parquet(f"{folder}/counted")
-    medians = FE.column_medians(counted, FE.BASE_NUMERIC)
-    scored = L.with_success_score(FE.impute_medians(counted, medians)).select(*FEATURE_COLUMNS)
-    table = write_feature_table(scored, FE.BASE_NUMERIC, folder)
-    _PUBLISHED[key] = folder
-    return table
+    inputs = ("review_feed", "overview_feed", "gazetteer", "licences")
+    done = published_path(spark, f"features-{radius_m}", base, inputs)
+    if done:
+        return spark.read.parquet(f"{spark.read.parquet(done).first()['folder']}/table")
+
+    def build() -> DataFrame:
+        folder = run_folder(spark, "features")
+        counted = spatial.with_competitor_counts(choose_source(spark, base), radius_m=radius_m)
+        counted.write.mode("overwrite").parquet(f"{folder}/counted")
+        counted = spark.read.parquet(f"{folder}/counted")
+        medians = FE.column_medians(counted, FE.BASE_NUMERIC)
+        scored = L.with_success_score(FE.impute_medians(counted, medians)).select(*FEATURE_COLUMNS)
+        write_feature_table(scored, FE.BASE_NUMERIC, folder)
+        # The published entry is the folder holding the table and its feature names.
+        return spark.createDataFrame([(folder,)], "folder STRING")
+
+    marker = published(spark, f"features-{radius_m}", base, inputs, build)
+    folder = marker.first()["folder"]
+    return spark.read.parquet(f"{folder}/table")
 
 
 def run_build_features(spark: SparkSession, base: str) -> DataFrame:

@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from sitelens.functions.scoring import score_band
 from sitelens.operators import listings as L
 from sitelens.operators import stats
-from sitelens.session import run_folder
-from sitelens.sources.tables import materialize, read_table
+from sitelens.plans.catalog import published
+from sitelens.sources.tables import read_table
 
 
 def combined_listings(spark: SparkSession, base: str) -> DataFrame:
-    """The merged, deduplicated and rating-checked listings (not written)."""
-    return L.combine_listings(read_table(spark, base, "review_feed"), read_table(spark, base, "overview_feed"))
+    """The merged, deduplicated and rating-checked listings, published once per session."""
+    return published(spark, "combined_listings", base, ("review_feed", "overview_feed"),
+                     lambda: L.combine_listings(read_table(spark, base, "review_feed"),
+                                                read_table(spark, base, "overview_feed")))
 
 
 def run_combine_listings(spark: SparkSession, base: str) -> DataFrame:
-    """Merge both feeds into one table and write it to the shared folder."""
-    out = run_folder(spark, "combined_listings")
-    return materialize(combined_listings(spark, base), out)
+    """Merge both feeds into one table written to the shared folder."""
+    return combined_listings(spark, base)
 
 
 def scored_listings(spark: SparkSession, base: str) -> DataFrame:
