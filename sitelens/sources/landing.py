@@ -100,9 +100,13 @@ def parsed_feature_collection(text: Column) -> Column:
     return F.when(complete, doc["features"])
 
 
-def geojson_features(files: DataFrame) -> DataFrame:
-    """One row per feature of each complete '.geojson' file, with its raw JSON text."""
-    gj = with_decoded_text(files.where(F.lower(F.col("path")).endswith(".geojson")))
+def _with_suffix(files: DataFrame, suffix: str | None) -> DataFrame:
+    return files if suffix is None else files.where(F.lower(F.col("path")).endswith(suffix))
+
+
+def geojson_features(files: DataFrame, suffix: str | None = ".geojson") -> DataFrame:
+    """One row per feature of each complete GeoJSON file (by default '.geojson', any case)."""
+    gj = with_decoded_text(_with_suffix(files, suffix))
     return gj.select("path", F.posexplode(parsed_feature_collection(F.col("text"))).alias("_pos", "feature")) \
         .select("path", (F.col("_pos") + 1).cast("bigint").alias("feature_no"), "feature")
 
@@ -141,9 +145,9 @@ def json_elements(text: Column) -> Column:
     return F.when(F.try_parse_json(text).isNotNull(), out)
 
 
-def json_records(files: DataFrame) -> DataFrame:
-    """One row per record of each '.json' file that parses."""
-    js = with_decoded_text(files.where(F.lower(F.col("path")).endswith(".json")))
+def json_records(files: DataFrame, suffix: str | None = ".json") -> DataFrame:
+    """One row per record of each JSON file (by default '.json', any case) that parses."""
+    js = with_decoded_text(_with_suffix(files, suffix))
     return js.select("path", F.posexplode(json_elements(F.col("text"))).alias("_pos", "record")).select(
         "path", (F.col("_pos") + 1).cast("bigint").alias("record_no"), "record")
 
