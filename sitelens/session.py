@@ -29,6 +29,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sitel
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming dedupe keeps every review id seen; RocksDB keeps that state off the JVM heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.driver.memory", "8g")
     )
     spark = builder.getOrCreate()
