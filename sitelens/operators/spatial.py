@@ -1,70 +1,149 @@
 """Radius counts between points, and the grid density proxy.
 
-The radius join never compares all pairs.  Each point is mapped to Earth-centred
-coordinates and to a cube of edge 2r; the probe side is repeated into the (at
-most 8) cubes that a ball of radius r around it touches, and an equi-join on
-the cube id finds the candidates, which a chord-length test then filters.
-Identical points with equal category are first collapsed into one weighted
-row, so exact copies and stacked addresses cost one candidate pair, not n^2.
+The radius count never lists all neighbour pairs.  Points become Earth-centred
+x, y, z in metres, and identical points with equal category collapse into one
+weighted row.  Space is cut into cubes: level 0 has edge 2r, and every level
+halves the edge.  Each probe point starts with the (at most 8) level-0 cubes
+its ball of radius r touches; then, level by level:
+
+* a cube wholly inside the ball adds its summed weight (and the weight of the
+  probe's category) without looking at its points;
+* a cube wholly outside is dropped;
+* a cube crossing the sphere is either opened into its non-empty child cubes,
+  or, once it holds few points (or the finest level is reached), its points
+  are tested one by one by chord length.
+
+Only the thin shell of cubes along the sphere is ever refined, so the work per
+probe grows with the square root of the point density rather than linearly,
+and a dense district (one area can hold a third of all rows) never becomes an
+all-pairs product.  Each level's frontier is checkpointed to the session's
+checkpoint folder, which bounds the plan and survives lost executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions.geo import ecef
+from sitelens.session import ensure_checkpoint_dir
+
+# Cube bounds are widened by this much (metres) before a cube counts as wholly
+# inside or outside, so rounding never decides a pair near the radius.
+CUBE_SLACK_M = 1e-4
 
 
-def _weighted_points(df: DataFrame, lat: str, lon: str, category: str | None) -> DataFrame:
+def _weighted_points(df: DataFrame, lat: str, lon: str, category: str | None, edge: float,
+                     max_level: int) -> DataFrame:
+    """Distinct (point, category) rows with their multiplicity, position and finest cube."""
     cat = F.col(category) if category else F.lit(None).cast("string")
     g = df.groupBy(F.col(lat).alias("_lat"), F.col(lon).alias("_lon"), cat.alias("_cat")) \
         .agg(F.count(F.lit(1)).alias("_w"))
     x, y, z = ecef(F.col("_lat"), F.col("_lon"))
-    return g.select("_lat", "_lon", "_cat", "_w", x.alias("_x"), y.alias("_y"), z.alias("_z"))
-
-
-def _cube(c, edge: float):
-    return F.floor(c / F.lit(edge)).cast("bigint")
+    g = g.select("_lat", "_lon", "_cat", "_w", x.alias("_x"), y.alias("_y"), z.alias("_z"))
+    # Cube index at the finest level; coarser levels shift it right, so every
+    # level agrees exactly on which cube holds a point.
+    finest = float(2 ** max_level)
+    return g.select("*", *[F.floor(F.col(f"_{a}") / F.lit(edge) * F.lit(finest)).cast("bigint").alias(f"_f{a}")
+                           for a in "xyz"])
+
+
+def _level_cubes(points: DataFrame, level: int, max_level: int) -> list[Column]:
+    shift = max_level - level
+    return [F.shiftright(F.col(f"_f{a}"), shift).alias(f"_c{a}") for a in "xyz"]
+
+
+def _cube_weights(points: DataFrame, level: int, max_level: int) -> DataFrame:
+    """Per non-empty cube at ``level``: total weight, distinct points and weight per category."""
+    per_cat = points.groupBy(*_level_cubes(points, level, max_level), "_cat").agg(
+        F.sum("_w").alias("_sw"), F.count(F.lit(1)).alias("_sn"))
+    return per_cat.groupBy("_cx", "_cy", "_cz").agg(
+        F.sum("_sw").alias("_cw"), F.sum("_sn").alias("_cn"),
+        F.map_from_entries(F.collect_list(F.when(F.col("_cat").isNotNull(), F.struct("_cat", "_sw"))))
+        .alias("_cm"))
+
+
+def _classify(edge: float, radius_m: float) -> Column:
+    """0 outside, 1 wholly inside, 2 crossing the sphere, for the probe and cube of a frontier row."""
+    near, far = [], []
+    for a in "xyz":
+        p, lo = F.col(f"_{a}"), F.col(f"_c{a}") * F.lit(edge)
+        hi = lo + F.lit(edge)
+        near.append(F.pow(F.greatest(lo - p, p - hi, F.lit(0.0)), 2))
+        far.append(F.pow(F.greatest(p - lo, hi - p), 2))
+    dmin2, dmax2 = reduce(lambda u, v: u + v, near), reduce(lambda u, v: u + v, far)
+    return F.when(dmin2 > (radius_m + CUBE_SLACK_M) ** 2, F.lit(0)) \
+        .when(dmax2 <= (radius_m - CUBE_SLACK_M) ** 2, F.lit(1)).otherwise(F.lit(2))
 
 
 def radius_counts(probe: DataFrame, build: DataFrame, radius_m: float = 500.0,
                   lat: str = "latitude", lon: str = "longitude",
-                  category: str | None = "primary_category") -> DataFrame:
+                  category: str | None = "primary_category", leaf_points: int = 256,
+                  max_level: int = 12) -> DataFrame:
     """For each distinct probe point (and category): build rows within ``radius_m``.
 
     Returns ``_klat, _klon, _kcat, _n_all, _n_same`` where ``_n_all`` counts build
     rows at chord distance <= radius and ``_n_same`` those with an equal,
-    non-null category.  Probe points with no neighbour get 0.
+    non-null category.  Probe points with no neighbour get 0.  A crossing cube
+    with at most ``leaf_points`` distinct points, or any crossing cube at
+    ``max_level`` (edge 2r / 2**max_level), has its points tested directly.
     """
-    edge = 2.0 * radius_m
-    b = _weighted_points(build, lat, lon, category)
-    # A self-join shares one grouped table, so Spark reuses its shuffle for both sides.
-    p = b.drop("_w") if probe is build else _weighted_points(probe, lat, lon, category).drop("_w")
-    b = b.select(F.col("_lat").alias("_blat"), F.col("_lon").alias("_blon"), F.col("_cat").alias("_bcat"),
-                 "_w", F.col("_x").alias("_bx"), F.col("_y").alias("_by"), F.col("_z").alias("_bz"),
-                 _cube(F.col("_x"), edge).alias("_cx"), _cube(F.col("_y"), edge).alias("_cy"),
-                 _cube(F.col("_z"), edge).alias("_cz"))
+    ensure_checkpoint_dir(build.sparkSession)
+    edge0 = 2.0 * radius_m
+    b = _weighted_points(build, lat, lon, category, edge0, max_level) \
+        .withColumn("_pid", F.monotonically_increasing_id()).checkpoint()
+    p = b if probe is build else _weighted_points(probe, lat, lon, category, edge0, max_level) \
+        .withColumn("_pid", F.monotonically_increasing_id()).checkpoint()
+    probes = p.select("_pid", "_cat", "_x", "_y", "_z")
+    pts = b.select(F.col("_cat").alias("_bcat"), "_w", F.col("_x").alias("_bx"), F.col("_y").alias("_by"),
+                   F.col("_z").alias("_bz"), "_fx", "_fy", "_fz")
+
     r = F.lit(radius_m)
-    reach = [F.array_distinct(F.array(_cube(F.col(a) - r, edge), _cube(F.col(a) + r, edge)))
-             for a in ("_x", "_y", "_z")]
-    cubes = F.flatten(F.transform(reach[0], lambda cx: F.flatten(F.transform(reach[1], lambda cy: F.transform(
+    reach = [F.sequence(F.floor((F.col(f"_{a}") - r) / F.lit(edge0)).cast("bigint"),
+                        F.floor((F.col(f"_{a}") + r) / F.lit(edge0)).cast("bigint")) for a in "xyz"]
+    start = F.flatten(F.transform(reach[0], lambda cx: F.flatten(F.transform(reach[1], lambda cy: F.transform(
         reach[2], lambda cz: F.struct(cx.alias("_cx"), cy.alias("_cy"), cz.alias("_cz")))))))
-    probes = p.select("*", F.explode(cubes).alias("_cube")).select(
-        "_lat", "_lon", "_cat", "_x", "_y", "_z", "_cube._cx", "_cube._cy", "_cube._cz")
-    pairs = probes.join(b, ["_cx", "_cy", "_cz"]).where(
-        F.pow(F.col("_x") - F.col("_bx"), 2) + F.pow(F.col("_y") - F.col("_by"), 2)
-        + F.pow(F.col("_z") - F.col("_bz"), 2) <= radius_m * radius_m)
-    counts = pairs.groupBy(F.col("_lat").alias("_clat"), F.col("_lon").alias("_clon"),
-                           F.col("_cat").alias("_ccat")).agg(
-        F.sum("_w").alias("_n_all"),
-        F.coalesce(F.sum(F.when(F.col("_cat") == F.col("_bcat"), F.col("_w"))), F.lit(0)).alias("_n_same"))
-    keys = p.select("_lat", "_lon", "_cat")
-    joined = keys.join(counts, (F.col("_lat") == F.col("_clat")) & (F.col("_lon") == F.col("_clon"))
-                       & F.col("_cat").eqNullSafe(F.col("_ccat")), "left")
-    return joined.select(F.col("_lat").alias("_klat"), F.col("_lon").alias("_klon"), F.col("_cat").alias("_kcat"),
-                         F.coalesce(F.col("_n_all"), F.lit(0)).alias("_n_all"),
-                         F.coalesce(F.col("_n_same"), F.lit(0)).alias("_n_same"))
+    frontier = probes.select("*", F.explode(start).alias("_s")).select(
+        "_pid", "_cat", "_x", "_y", "_z", "_s._cx", "_s._cy", "_s._cz") \
+        .join(_cube_weights(b, 0, max_level), ["_cx", "_cy", "_cz"])
+
+    same = F.when(F.col("_cat").isNotNull(), F.coalesce(F.try_element_at("_cm", F.col("_cat")), F.lit(0))) \
+        .otherwise(F.lit(0))
+    parts = []
+    for level in range(max_level + 1):
+        edge = edge0 / 2 ** level
+        f = frontier.select("_pid", "_cat", "_x", "_y", "_z", "_cx", "_cy", "_cz", "_cw", "_cn", "_cm",
+                            _classify(edge, radius_m).alias("_k")).where(F.col("_k") > 0).checkpoint()
+        parts.append(f.where(F.col("_k") == 1).select("_pid", F.col("_cw").alias("_a"), same.alias("_s")))
+        last = level == max_level
+        leaf = f.where((F.col("_k") == 2) & (F.lit(last) | (F.col("_cn") <= leaf_points)))
+        here = pts.select("_bcat", "_w", "_bx", "_by", "_bz", *[F.shiftright(F.col(f"_f{a}"), max_level - level)
+                                                                  .alias(f"_c{a}") for a in "xyz"])
+        chord2 = F.pow(F.col("_x") - F.col("_bx"), 2) + F.pow(F.col("_y") - F.col("_by"), 2) \
+            + F.pow(F.col("_z") - F.col("_bz"), 2)
+        pairs = leaf.select("_pid", "_cat", "_x", "_y", "_z", "_cx", "_cy", "_cz") \
+            .join(here, ["_cx", "_cy", "_cz"]).where(chord2 <= radius_m * radius_m)
+        parts.append(pairs.select("_pid", F.col("_w").alias("_a"),
+                                  F.when(F.col("_cat") == F.col("_bcat"), F.col("_w")).otherwise(F.lit(0))
+                                  .alias("_s")))
+        if last:
+            break
+        refine = f.where((F.col("_k") == 2) & (F.col("_cn") > leaf_points))
+        if refine.isEmpty():
+            break
+        children = _cube_weights(b, level + 1, max_level).select(
+            "*", *[F.shiftright(F.col(f"_c{a}"), 1).alias(f"_p{a}") for a in "xyz"])
+        frontier = refine.select("_pid", "_cat", "_x", "_y", "_z", *[F.col(f"_c{a}").alias(f"_p{a}") for a in "xyz"]) \
+            .join(children, ["_px", "_py", "_pz"])
+
+    counts = reduce(DataFrame.unionByName, parts).groupBy("_pid").agg(
+        F.sum("_a").alias("_n_all"), F.sum("_s").alias("_n_same"))
+    return p.select("_pid", "_lat", "_lon", "_cat").join(counts, "_pid", "left").select(
+        F.col("_lat").alias("_klat"), F.col("_lon").alias("_klon"), F.col("_cat").alias("_kcat"),
+        F.coalesce(F.col("_n_all"), F.lit(0)).cast("bigint").alias("_n_all"),
+        F.coalesce(F.col("_n_same"), F.lit(0)).cast("bigint").alias("_n_same"))
 
 
 def _attach(df: DataFrame, counts: DataFrame, lat: str, lon: str, category: str | None) -> DataFrame:

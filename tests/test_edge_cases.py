@@ -120,6 +120,27 @@ def test_radius_counts_equal_brute_force(spark, centre):
         assert got[i] == (int(near[i].sum()), int((near[i] & same[i]).sum()))
 
 
+@pytest.mark.parametrize("leaf_points,max_level", [(1, 12), (4, 3), (1, 0), (10 ** 6, 12)])
+def test_cube_levels_equal_brute_force(spark, leaf_points, max_level):
+    """Every mix of refined cubes, early leaves and a capped finest level gives the exact counts."""
+    rng = np.random.default_rng(11)
+    n = 250
+    lat = 49.28 + rng.normal(0, 0.003, n)
+    lon = -123.12 + rng.normal(0, 0.003, n)
+    lat[:15], lon[:15] = lat[0], lon[0]
+    cats = rng.choice(["A", "B", None], n)
+    rows = [(float(a), float(b), c) for a, b, c in zip(lat, lon, cats)]
+    df = spark.createDataFrame(rows, "latitude DOUBLE, longitude DOUBLE, primary_category STRING")
+    got = {(r["_klat"], r["_klon"], r["_kcat"]): (r["_n_all"], r["_n_same"])
+           for r in spatial.radius_counts(df, df, leaf_points=leaf_points, max_level=max_level).collect()}
+    xyz = _ecef(lat, lon)
+    near = ((xyz[:, None, :] - xyz[None, :, :]) ** 2).sum(-1) <= 500.0 ** 2
+    same = np.array([[a is not None and a == b for b in cats] for a in cats])
+    want = {(float(lat[i]), float(lon[i]), cats[i]): (int(near[i].sum()), int((near[i] & same[i]).sum()))
+            for i in range(n)}
+    assert got == want
+
+
 def test_grid_cells(spark):
     pts = [(49.0, -123.0)] * 5 + [(49.4, -122.8)]
     df = spark.createDataFrame(pts, "latitude DOUBLE, longitude DOUBLE")
