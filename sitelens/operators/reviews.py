@@ -161,3 +161,34 @@ def listing_rating_drift(feed: DataFrame) -> DataFrame:
         "place_key", F.col("_first._s").alias("first_score"), F.col("_last._s").alias("last_score"),
         (F.col("_last._s") - F.col("_first._s")).alias("delta"),
         F.col("_first.scraped_at").alias("first_at"), F.col("_last.scraped_at").alias("last_at"))
+
+
+def rating_trend(reviews: DataFrame, months: int = 3) -> DataFrame:
+    """Monthly review volume and mean rating per place, with rolling means to show direction.
+
+    One row per place and UTC publication month holding at least one distinct
+    review.  ``rolling_avg_rating`` is the mean rating of the rated reviews in
+    this month and the ``months - 1`` months before it; ``prior_avg_rating`` is
+    the same mean for the window ending ``months`` months earlier, and
+    ``rating_change`` their difference, so a positive change marks a place whose
+    reviewers rate it higher than a quarter ago.  Months without rated reviews
+    give null means.  Reviews are reduced to place-month rows before the
+    per-place window, so even the busiest place has one row per month.
+    """
+    month = F.trunc(utc_date("published_at"), "month")
+    per = distinct_reviews(reviews).groupBy("place_key", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.count("rating").alias("_rated"),
+        F.sum("rating").alias("_rating_sum"))
+    per = per.withColumn("_m", F.year("month") * 12 + F.month("month"))
+    w = Window.partitionBy("place_key").orderBy("_m")
+    cur = w.rangeBetween(-(months - 1), 0)
+    prior = w.rangeBetween(-(2 * months - 1), -months)
+
+    def mean(frame):
+        return F.try_divide(F.sum("_rating_sum").over(frame), F.sum("_rated").over(frame))
+
+    out = per.select("place_key", "month", "reviews",
+                     F.try_divide(F.col("_rating_sum"), F.col("_rated")).alias("avg_rating"),
+                     F.sum("reviews").over(cur).alias("rolling_reviews"),
+                     mean(cur).alias("rolling_avg_rating"), mean(prior).alias("prior_avg_rating"))
+    return out.withColumn("rating_change", F.col("rolling_avg_rating") - F.col("prior_avg_rating"))

@@ -69,6 +69,11 @@ def run_listing_rating_drift(spark: SparkSession, base: str) -> DataFrame:
     return R.listing_rating_drift(_feed(spark, base))
 
 
+def run_review_rating_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Per place and month: reviews, mean rating, and three-month rolling means with their change."""
+    return R.rating_trend(_reviews(spark, base))
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL over the raw tables.
 
@@ -184,6 +189,24 @@ SELECT place_key, fs AS first_score, ls AS last_score, ls - fs AS delta, fa AS f
 FROM p WHERE times >= 2 AND fk = 1 AND lk = 1
 """
 
+RATING_TREND_SQL = f"""
+WITH m AS (SELECT place_key, CAST(date_trunc('month', published_at AT TIME ZONE 'UTC') AS DATE) AS month,
+                  count(*) AS reviews, count(rating) AS rated, sum(rating) AS rating_sum
+           FROM ({DISTINCT_REVIEWS_SQL}) GROUP BY ALL),
+i AS (SELECT *, year(month) * 12 + month(month) AS mi FROM m),
+w AS (SELECT *,
+        sum(reviews) OVER (PARTITION BY place_key ORDER BY mi RANGE BETWEEN 2 PRECEDING AND CURRENT ROW) AS rr,
+        sum(rating_sum) OVER (PARTITION BY place_key ORDER BY mi RANGE BETWEEN 2 PRECEDING AND CURRENT ROW) AS cs,
+        sum(rated) OVER (PARTITION BY place_key ORDER BY mi RANGE BETWEEN 2 PRECEDING AND CURRENT ROW) AS cn,
+        sum(rating_sum) OVER (PARTITION BY place_key ORDER BY mi RANGE BETWEEN 5 PRECEDING AND 3 PRECEDING) AS ps,
+        sum(rated) OVER (PARTITION BY place_key ORDER BY mi RANGE BETWEEN 5 PRECEDING AND 3 PRECEDING) AS pn
+      FROM i)
+SELECT place_key, month, reviews, rating_sum / nullif(rated, 0) AS avg_rating, rr AS rolling_reviews,
+       cs / nullif(cn, 0) AS rolling_avg_rating, ps / nullif(pn, 0) AS prior_avg_rating,
+       cs / nullif(cn, 0) - ps / nullif(pn, 0) AS rating_change
+FROM w
+"""
+
 
 def run_classify_review_text(spark: SparkSession, base: str, loader=None,
                              labels=("Negative", "Neutral", "Positive")) -> DataFrame:

@@ -14,6 +14,7 @@ CASES = [
     (P.run_review_language_mix, P.LANGUAGE_MIX_SQL),
     (P.run_missing_values_report, P.FEED_MISSING_VALUES_SQL),
     (P.run_listing_rating_drift, P.RATING_DRIFT_SQL),
+    (P.run_review_rating_trend, P.RATING_TREND_SQL),
 ]
 
 
@@ -55,3 +56,29 @@ def test_approx_places_close_to_exact(spark, data_root):
         assert g["reviews"] == n
         within += abs(g["places"] - places) <= 0.05 * places
     assert within >= 0.95 * len(exact)
+
+
+def test_rating_trend_windows(spark):
+    from datetime import datetime
+
+    from sitelens.operators.reviews import rating_trend
+
+    def ts(y, m):
+        return datetime(y, m, 10, 12)
+
+    rows = [(1, "a", 5, ts(2023, 1)), (1, "a", 5, ts(2023, 1)), (2, "a", 3, ts(2023, 1)),
+            (3, "a", None, ts(2023, 2)), (4, "a", 4, ts(2023, 4)), (5, "a", 2, ts(2023, 5)),
+            (6, "b", 2, ts(2022, 12)), (7, "b", 4, ts(2023, 1))]
+    df = spark.createDataFrame(rows, "review_id BIGINT, place_key STRING, rating INT, published_at TIMESTAMP")
+    got = {(r["place_key"], r["month"].isoformat()): (r["reviews"], r["avg_rating"], r["rolling_reviews"],
+                                                       r["rolling_avg_rating"], r["prior_avg_rating"],
+                                                       r["rating_change"])
+           for r in rating_trend(df).collect()}
+    assert got == {
+        ("a", "2023-01-01"): (2, 4.0, 2, 4.0, None, None),
+        ("a", "2023-02-01"): (1, None, 3, 4.0, None, None),
+        ("a", "2023-04-01"): (1, 4.0, 2, 4.0, 4.0, 0.0),
+        ("a", "2023-05-01"): (1, 2.0, 2, 3.0, 4.0, -1.0),
+        ("b", "2022-12-01"): (1, 2.0, 1, 2.0, None, None),
+        ("b", "2023-01-01"): (1, 4.0, 2, 3.0, None, None),
+    }
