@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.functions.geo import ecef
@@ -36,33 +36,39 @@ CUBE_SLACK_M = 1e-4
 
 
 def _weighted_points(df: DataFrame, lat: str, lon: str, category: str | None, edge: float,
-                     max_level: int) -> DataFrame:
-    """Distinct (point, category) rows with their multiplicity, position and finest cube."""
+                     max_level: int, value: str | None = None) -> DataFrame:
+    """Distinct (point, category) rows with their multiplicity, value sum, position and finest cube."""
     cat = F.col(category) if category else F.lit(None).cast("string")
+    v = F.col(value).cast("double") if value else F.lit(None).cast("double")
     g = df.groupBy(F.col(lat).alias("_lat"), F.col(lon).alias("_lon"), cat.alias("_cat")) \
-        .agg(F.count(F.lit(1)).alias("_w"))
+        .agg(F.count(F.lit(1)).alias("_w"), F.coalesce(F.sum(v), F.lit(0.0)).alias("_v"), F.count(v).alias("_vn"))
     x, y, z = ecef(F.col("_lat"), F.col("_lon"))
-    g = g.select("_lat", "_lon", "_cat", "_w", x.alias("_x"), y.alias("_y"), z.alias("_z"))
+    g = g.select("_lat", "_lon", "_cat", "_w", "_v", "_vn", x.alias("_x"), y.alias("_y"), z.alias("_z"))
     # Cube index at the finest level; coarser levels shift it right, so every
     # level agrees exactly on which cube holds a point.
     finest = float(2 ** max_level)
     return g.select("*", *[F.floor(F.col(f"_{a}") / F.lit(edge) * F.lit(finest)).cast("bigint").alias(f"_f{a}")
-                           for a in "xyz"])
+                           for a in "xyz"]).withColumn("_pid", F.monotonically_increasing_id())
 
 
-def _level_cubes(points: DataFrame, level: int, max_level: int) -> list[Column]:
+def _level_cubes(level: int, max_level: int) -> list[Column]:
     shift = max_level - level
     return [F.shiftright(F.col(f"_f{a}"), shift).alias(f"_c{a}") for a in "xyz"]
 
 
 def _cube_weights(points: DataFrame, level: int, max_level: int) -> DataFrame:
-    """Per non-empty cube at ``level``: total weight, distinct points and weight per category."""
-    per_cat = points.groupBy(*_level_cubes(points, level, max_level), "_cat").agg(
-        F.sum("_w").alias("_sw"), F.count(F.lit(1)).alias("_sn"))
+    """Per non-empty cube at ``level``: total weight, distinct points, and totals per category.
+
+    ``_cm`` maps ``struct(_cat)`` (so a null category is a key too) to the
+    category's weight ``_sw``, value sum ``_sv`` and count of values ``_svn``.
+    """
+    per_cat = points.groupBy(*_level_cubes(level, max_level), "_cat").agg(
+        F.sum("_w").alias("_sw"), F.count(F.lit(1)).alias("_sn"), F.sum("_v").alias("_sv"),
+        F.sum("_vn").alias("_svn"))
     return per_cat.groupBy("_cx", "_cy", "_cz").agg(
         F.sum("_sw").alias("_cw"), F.sum("_sn").alias("_cn"),
-        F.map_from_entries(F.collect_list(F.when(F.col("_cat").isNotNull(), F.struct("_cat", "_sw"))))
-        .alias("_cm"))
+        F.map_from_entries(F.collect_list(F.struct(F.struct("_cat").alias("key"),
+                                                   F.struct("_sw", "_sv", "_svn").alias("value")))).alias("_cm"))
 
 
 def _classify(edge: float, radius_m: float) -> Column:
@@ -78,28 +84,18 @@ def _classify(edge: float, radius_m: float) -> Column:
         .when(dmax2 <= (radius_m - CUBE_SLACK_M) ** 2, F.lit(1)).otherwise(F.lit(2))
 
 
-def radius_counts(probe: DataFrame, build: DataFrame, radius_m: float = 500.0,
-                  lat: str = "latitude", lon: str = "longitude",
-                  category: str | None = "primary_category", leaf_points: int = 256,
-                  max_level: int = 12) -> DataFrame:
-    """For each distinct probe point (and category): build rows within ``radius_m``.
+def _ball_parts(p: DataFrame, b: DataFrame, radius_m: float, leaf_points: int,
+                max_level: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """What each probe of ``p`` sees of ``b`` within the radius, as two lists of frames.
 
-    Returns ``_klat, _klon, _kcat, _n_all, _n_same`` where ``_n_all`` counts build
-    rows at chord distance <= radius and ``_n_same`` those with an equal,
-    non-null category.  Probe points with no neighbour get 0.  A crossing cube
-    with at most ``leaf_points`` distinct points, or any crossing cube at
-    ``max_level`` (edge 2r / 2**max_level), has its points tested directly.
+    Whole cubes: ``_pid, _cat, _cw, _cm`` (every point of the cube is inside).
+    Checked pairs: ``_pid, _cat, _bcat, _w, _v, _vn`` (one build point inside).
+    Together they cover every build point within the radius exactly once.
     """
-    ensure_checkpoint_dir(build.sparkSession)
     edge0 = 2.0 * radius_m
-    b = _weighted_points(build, lat, lon, category, edge0, max_level) \
-        .withColumn("_pid", F.monotonically_increasing_id()).checkpoint()
-    p = b if probe is build else _weighted_points(probe, lat, lon, category, edge0, max_level) \
-        .withColumn("_pid", F.monotonically_increasing_id()).checkpoint()
     probes = p.select("_pid", "_cat", "_x", "_y", "_z")
-    pts = b.select(F.col("_cat").alias("_bcat"), "_w", F.col("_x").alias("_bx"), F.col("_y").alias("_by"),
-                   F.col("_z").alias("_bz"), "_fx", "_fy", "_fz")
-
+    pts = b.select(F.col("_cat").alias("_bcat"), "_w", "_v", "_vn", F.col("_x").alias("_bx"),
+                   F.col("_y").alias("_by"), F.col("_z").alias("_bz"), "_fx", "_fy", "_fz")
     r = F.lit(radius_m)
     reach = [F.sequence(F.floor((F.col(f"_{a}") - r) / F.lit(edge0)).cast("bigint"),
                         F.floor((F.col(f"_{a}") + r) / F.lit(edge0)).cast("bigint")) for a in "xyz"]
@@ -108,26 +104,21 @@ def radius_counts(probe: DataFrame, build: DataFrame, radius_m: float = 500.0,
     frontier = probes.select("*", F.explode(start).alias("_s")).select(
         "_pid", "_cat", "_x", "_y", "_z", "_s._cx", "_s._cy", "_s._cz") \
         .join(_cube_weights(b, 0, max_level), ["_cx", "_cy", "_cz"])
-
-    same = F.when(F.col("_cat").isNotNull(), F.coalesce(F.try_element_at("_cm", F.col("_cat")), F.lit(0))) \
-        .otherwise(F.lit(0))
-    parts = []
+    chord2 = F.pow(F.col("_x") - F.col("_bx"), 2) + F.pow(F.col("_y") - F.col("_by"), 2) \
+        + F.pow(F.col("_z") - F.col("_bz"), 2)
+    whole, pairs = [], []
     for level in range(max_level + 1):
         edge = edge0 / 2 ** level
         f = frontier.select("_pid", "_cat", "_x", "_y", "_z", "_cx", "_cy", "_cz", "_cw", "_cn", "_cm",
                             _classify(edge, radius_m).alias("_k")).where(F.col("_k") > 0).checkpoint()
-        parts.append(f.where(F.col("_k") == 1).select("_pid", F.col("_cw").alias("_a"), same.alias("_s")))
+        whole.append(f.where(F.col("_k") == 1).select("_pid", "_cat", "_cw", "_cm"))
         last = level == max_level
         leaf = f.where((F.col("_k") == 2) & (F.lit(last) | (F.col("_cn") <= leaf_points)))
-        here = pts.select("_bcat", "_w", "_bx", "_by", "_bz", *[F.shiftright(F.col(f"_f{a}"), max_level - level)
-                                                                  .alias(f"_c{a}") for a in "xyz"])
-        chord2 = F.pow(F.col("_x") - F.col("_bx"), 2) + F.pow(F.col("_y") - F.col("_by"), 2) \
-            + F.pow(F.col("_z") - F.col("_bz"), 2)
-        pairs = leaf.select("_pid", "_cat", "_x", "_y", "_z", "_cx", "_cy", "_cz") \
-            .join(here, ["_cx", "_cy", "_cz"]).where(chord2 <= radius_m * radius_m)
-        parts.append(pairs.select("_pid", F.col("_w").alias("_a"),
-                                  F.when(F.col("_cat") == F.col("_bcat"), F.col("_w")).otherwise(F.lit(0))
-                                  .alias("_s")))
+        here = pts.select("_bcat", "_w", "_v", "_vn", "_bx", "_by", "_bz",
+                          *[F.shiftright(F.col(f"_f{a}"), max_level - level).alias(f"_c{a}") for a in "xyz"])
+        pairs.append(leaf.select("_pid", "_cat", "_x", "_y", "_z", "_cx", "_cy", "_cz")
+                     .join(here, ["_cx", "_cy", "_cz"]).where(chord2 <= radius_m * radius_m)
+                     .select("_pid", "_cat", "_bcat", "_w", "_v", "_vn"))
         if last:
             break
         refine = f.where((F.col("_k") == 2) & (F.col("_cn") > leaf_points))
@@ -137,7 +128,41 @@ def radius_counts(probe: DataFrame, build: DataFrame, radius_m: float = 500.0,
             "*", *[F.shiftright(F.col(f"_c{a}"), 1).alias(f"_p{a}") for a in "xyz"])
         frontier = refine.select("_pid", "_cat", "_x", "_y", "_z", *[F.col(f"_c{a}").alias(f"_p{a}") for a in "xyz"]) \
             .join(children, ["_px", "_py", "_pz"])
+    return whole, pairs
+
+
+def _point_tables(probe: DataFrame, build: DataFrame, radius_m: float, lat: str, lon: str,
+                  probe_category: str | None, build_category: str | None, value: str | None,
+                  max_level: int) -> tuple[DataFrame, DataFrame]:
+    """Checkpointed weighted probe and build points (one table when ``probe is build``)."""
+    ensure_checkpoint_dir(build.sparkSession)
+    edge0 = 2.0 * radius_m
+    b = _weighted_points(build, lat, lon, build_category, edge0, max_level, value).checkpoint()
+    if probe is build and probe_category == build_category:
+        return b, b
+    return _weighted_points(probe, lat, lon, probe_category, edge0, max_level).checkpoint(), b
+
 
+def radius_counts(probe: DataFrame, build: DataFrame, radius_m: float = 500.0,
+                  lat: str = "latitude", lon: str = "longitude",
+                  category: str | None = "primary_category", leaf_points: int = 256,
+                  max_level: int = 12) -> DataFrame:
+    """For each distinct probe point (and category): build rows within ``radius_m``.
+
+    Returns ``_klat, _klon, _kcat, _n_all, _n_same`` where ``_n_all`` counts build
+    rows at chord distance <= radius and ``_n_same`` those with an equal,
+    non-null category.  Probe points with no neighbour get 0.  A crossing cube
+    with at most ``leaf_points`` distinct points, or any crossing cube at
+    ``max_level`` (edge 2r / 2**max_level), has its points tested directly.
+    """
+    p, b = _point_tables(probe, build, radius_m, lat, lon, category, category, None, max_level)
+    whole, pairs = _ball_parts(p, b, radius_m, leaf_points, max_level)
+    own = F.try_element_at("_cm", F.struct(F.col("_cat").alias("_cat")))
+    same = F.when(F.col("_cat").isNotNull(), F.coalesce(own["_sw"], F.lit(0))).otherwise(F.lit(0))
+    parts = [w.select("_pid", F.col("_cw").alias("_a"), same.alias("_s")) for w in whole] + [
+        q.select("_pid", F.col("_w").alias("_a"),
+                 F.when(F.col("_cat") == F.col("_bcat"), F.col("_w")).otherwise(F.lit(0)).alias("_s"))
+        for q in pairs]
     counts = reduce(DataFrame.unionByName, parts).groupBy("_pid").agg(
         F.sum("_a").alias("_n_all"), F.sum("_s").alias("_n_same"))
     return p.select("_pid", "_lat", "_lon", "_cat").join(counts, "_pid", "left").select(
@@ -146,6 +171,28 @@ def radius_counts(probe: DataFrame, build: DataFrame, radius_m: float = 500.0,
         F.coalesce(F.col("_n_same"), F.lit(0)).cast("bigint").alias("_n_same"))
 
 
+def radius_category_totals(probe: DataFrame, build: DataFrame, value: str, radius_m: float = 500.0,
+                           lat: str = "latitude", lon: str = "longitude", category: str = "primary_category",
+                           leaf_points: int = 256, max_level: int = 12) -> DataFrame:
+    """Per distinct probe point and build category: rows within ``radius_m`` and their ``value`` totals.
+
+    Returns ``_klat, _klon, category, _n, _vsum, _vn``: the number of build rows
+    of that category (null is a category) within the radius, the sum of their
+    non-null ``value`` and how many values were non-null.  Only categories with
+    at least one row within the radius appear; a probe with none has no rows.
+    """
+    p, b = _point_tables(probe, build, radius_m, lat, lon, None, category, value, max_level)
+    whole, pairs = _ball_parts(p, b, radius_m, leaf_points, max_level)
+    parts = [w.select("_pid", F.explode("_cm").alias("_k", "_t")).select(
+        "_pid", F.col("_k._cat").alias("_bcat"), F.col("_t._sw").alias("_w"), F.col("_t._sv").alias("_v"),
+        F.col("_t._svn").alias("_vn")) for w in whole] + [q.select("_pid", "_bcat", "_w", "_v", "_vn") for q in pairs]
+    totals = reduce(DataFrame.unionByName, parts).groupBy("_pid", "_bcat").agg(
+        F.sum("_w").alias("_n"), F.sum("_v").alias("_vsum"), F.sum("_vn").alias("_vn"))
+    return p.select("_pid", "_lat", "_lon").join(totals, "_pid").select(
+        F.col("_lat").alias("_klat"), F.col("_lon").alias("_klon"), F.col("_bcat").alias(category),
+        F.col("_n").cast("bigint").alias("_n"), "_vsum", F.col("_vn").cast("bigint").alias("_vn"))
+
+
 def _attach(df: DataFrame, counts: DataFrame, lat: str, lon: str, category: str | None) -> DataFrame:
     cat = df[category] if category else F.lit(None).cast("string")
     cond = (df[lat] == F.col("_klat")) & (df[lon] == F.col("_klon")) & cat.eqNullSafe(F.col("_kcat"))
@@ -185,6 +232,28 @@ def with_nearby_counts(sites: DataFrame, places: DataFrame, radius_m: float = 50
                       F.col("_n_same").cast("bigint").alias("similar_cuisine_count"))
 
 
+def nearby_category_profile(sites: DataFrame, places: DataFrame, value: str, radius_m: float = 500.0,
+                            key: str = "site_id", site_category: str = "category",
+                            place_category: str = "primary_category", lat: str = "latitude",
+                            lon: str = "longitude") -> DataFrame:
+    """For each located site, the places within the radius by category, largest category first.
+
+    One row per site and nearby category (null is a category): ``places``,
+    ``mean_<value>`` over the places with a value, ``same_category`` (the
+    site's own intended category) and ``rank`` within the site.  Sites with
+    no place within the radius have no rows.
+    """
+    located = sites.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(key, site_category, lat, lon)
+    totals = radius_category_totals(located, places, value, radius_m, lat, lon, place_category)
+    j = located.join(totals, (F.col(lat) == F.col("_klat")) & (F.col(lon) == F.col("_klon")))
+    w = Window.partitionBy(key).orderBy(F.col("_n").desc(), F.col(place_category).asc_nulls_last())
+    return j.select(
+        key, F.col(place_category).alias("nearby_category"), F.col("_n").alias("places"),
+        F.try_divide(F.col("_vsum"), F.col("_vn")).alias(f"mean_{value}"),
+        F.coalesce(F.col(site_category) == F.col(place_category), F.lit(False)).alias("same_category"),
+        F.row_number().over(w).cast("int").alias("rank"))
+
+
 def axis_bin(col: str, lo, hi, bins: int) -> F.Column:
     """Right-closed equal-width bin of ``col`` over [lo, hi]; the minimum joins bin 0."""
     width = (hi - lo) / F.lit(float(bins))

@@ -141,6 +141,36 @@ def test_cube_levels_equal_brute_force(spark, leaf_points, max_level):
     assert got == want
 
 
+@pytest.mark.parametrize("leaf_points", [1, 10 ** 6])
+def test_category_totals_equal_brute_force(spark, leaf_points):
+    """Per-category counts and value sums around separate probe points match a direct scan."""
+    rng = np.random.default_rng(5)
+    n, m = 300, 40
+    lat = 49.28 + rng.normal(0, 0.003, n)
+    lon = -123.12 + rng.normal(0, 0.003, n)
+    lat[:10], lon[:10] = lat[0], lon[0]
+    cats = rng.choice(["A", "B", None], n)
+    vals = [None if i % 7 == 0 else float(v) for i, v in enumerate(rng.uniform(0, 1, n))]
+    places = spark.createDataFrame([(float(a), float(b), c, v) for a, b, c, v in zip(lat, lon, cats, vals)],
+                                   "latitude DOUBLE, longitude DOUBLE, primary_category STRING, score DOUBLE")
+    plat = 49.28 + rng.normal(0, 0.004, m)
+    plon = -123.12 + rng.normal(0, 0.004, m)
+    sites = spark.createDataFrame([(float(a), float(b)) for a, b in zip(plat, plon)],
+                                  "latitude DOUBLE, longitude DOUBLE")
+    got = {(r["_klat"], r["_klon"], r["primary_category"]): (r["_n"], r["_vsum"], r["_vn"])
+           for r in spatial.radius_category_totals(sites, places, "score", leaf_points=leaf_points).collect()}
+    d2 = ((_ecef(plat, plon)[:, None, :] - _ecef(lat, lon)[None, :, :]) ** 2).sum(-1)
+    want = {}
+    for i in range(m):
+        for j in np.nonzero(d2[i] <= 500.0 ** 2)[0]:
+            k = (float(plat[i]), float(plon[i]), cats[j])
+            c, s_, vn = want.get(k, (0, 0.0, 0))
+            want[k] = (c + 1, s_ + (vals[j] or 0.0), vn + (vals[j] is not None))
+    assert set(got) == set(want)
+    for k, (c, s_, vn) in want.items():
+        assert (got[k][0], got[k][2]) == (c, vn) and abs(got[k][1] - s_) <= 1e-9
+
+
 def test_grid_cells(spark):
     pts = [(49.0, -123.0)] * 5 + [(49.4, -122.8)]
     df = spark.createDataFrame(pts, "latitude DOUBLE, longitude DOUBLE")

@@ -59,3 +59,10 @@ def test_classifier_uses_model_and_falls_back(spark):
     assert got[3]["method"] == "model"
     lex = {r["review_id"]: r["sentiment"] for r in classify_texts(df, None, []).collect()}
     assert lex == {1: "Positive", 2: "Negative", 3: "Neutral"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_site_competition_profile_matches_sql(spark, data_root, scale):
+    from tests.oracle import assert_same, duck
+    base = f"{data_root}/{scale}"
+    assert_same(P.run_site_competition_profile(spark, base), duck(base), P.SITE_PROFILE_SQL)
