@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitelens.functions.parsing import utc_date
 from sitelens.functions.text import FOOD_KEYWORDS, contains_any, name_sentiment
 
 ACTIVE_STATUSES = ("issued", "active")
@@ -68,3 +69,26 @@ def licence_area_competition(prepared: DataFrame) -> DataFrame:
     area = Window.partitionBy("localarea")
     return counts.select("localarea", "primary_category", "licences",
                          (F.col("licences") / F.sum("licences").over(area)).alias("area_share"))
+
+
+def opening_trend(licences: DataFrame, keywords: Sequence[str] = FOOD_KEYWORDS) -> DataFrame:
+    """Food licences issued per local area and UTC issue year, with the change from the year before.
+
+    Counts distinct licences of a food business type whatever their status
+    now (a licence opened in a year stays an opening of that year), and how
+    many of them are still active.  ``prior_opened`` is the previous calendar
+    year's count in the same area, 0 when that year had none, and ``change``
+    the difference.  Licences without an issue date are left out.  Copies
+    collapse before the per-area aggregate, and the per-area window only sees
+    one row per year, so a district holding a third of the register is no
+    hotter than any other.
+    """
+    food = licences.where(contains_any(F.col("businesstype"), keywords) & F.col("issueddate").isNotNull())
+    distinct = food.select("licence_rsn", "localarea", "status", "issueddate").dropDuplicates(["licence_rsn"])
+    year = F.year(utc_date("issueddate"))
+    per_year = distinct.groupBy("localarea", year.alias("issue_year")).agg(
+        F.count(F.lit(1)).alias("opened"), F.count_if(status_kept(F.col("status"))).alias("still_active"))
+    prev = Window.partitionBy("localarea").orderBy("issue_year").rangeBetween(-1, -1)
+    out = per_year.withColumn("prior_opened", F.coalesce(F.sum("opened").over(prev), F.lit(0)).cast("bigint"))
+    return out.select("localarea", F.col("issue_year").cast("int").alias("issue_year"), "opened", "still_active",
+                      "prior_opened", (F.col("opened") - F.col("prior_opened")).alias("change"))

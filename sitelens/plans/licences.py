@@ -33,6 +33,11 @@ def run_competitor_counts(spark: SparkSession, base: str) -> DataFrame:
                           "similar_cuisine_count")
 
 
+def run_licence_opening_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Food licences issued per local area and year, with the change from the year before."""
+    return LI.opening_trend(read_table(spark, base, "licences"))
+
+
 def run_grid_density(spark: SparkSession, base: str) -> DataFrame:
     rows = prepared_licences(spark, base).select("licence_rsn", "latitude", "longitude")
     return spatial.grid_density(rows)
@@ -113,3 +118,14 @@ SELECT licence_rsn, latitude, longitude, lat_bin, lon_bin,
        count(*) OVER (PARTITION BY lat_bin, lon_bin) // 2 AS grid_similar_count
 FROM b
 """
+
+LICENCE_OPENINGS_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (licence_rsn) licence_rsn, localarea, status, issueddate FROM licences
+           WHERE ({_FOOD_MATCH}) AND issueddate IS NOT NULL),
+y AS (SELECT localarea, CAST(year(issueddate AT TIME ZONE 'UTC') AS INTEGER) AS issue_year, count(*) AS opened,
+             count(*) FILTER (WHERE lower(status) IN ('issued', 'active')) AS still_active
+      FROM d GROUP BY ALL)
+SELECT a.localarea, a.issue_year, a.opened, a.still_active, coalesce(b.opened, 0) AS prior_opened,
+       a.opened - coalesce(b.opened, 0) AS change
+FROM y a LEFT JOIN y b ON a.localarea IS NOT DISTINCT FROM b.localarea AND b.issue_year = a.issue_year - 1
+"""
