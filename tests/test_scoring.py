@@ -66,3 +66,26 @@ def test_site_competition_profile_matches_sql(spark, data_root, scale):
     from tests.oracle import assert_same, duck
     base = f"{data_root}/{scale}"
     assert_same(P.run_site_competition_profile(spark, base), duck(base), P.SITE_PROFILE_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_category_gap_sites_matches_sql(spark, data_root, scale):
+    from tests.oracle import assert_same, duck
+    base = f"{data_root}/{scale}"
+    assert_same(P.run_category_gap_sites(spark, base), duck(base), P.CATEGORY_GAP_SQL)
+
+
+def test_category_gap_edges(spark):
+    places = spark.createDataFrame(
+        [(49.28, -123.12, "Cafe", 100), (49.2801, -123.12, "Cafe", 50), (49.2802, -123.12, "Sushi", 30)],
+        "latitude DOUBLE, longitude DOUBLE, primary_category STRING, review_count BIGINT")
+    sites = spark.createDataFrame(
+        [(1, 49.28, -123.12, "Cafe"), (2, 49.28, -123.12, None), (3, 49.35, -123.12, "Cafe"), (4, None, -123.1, "Cafe")],
+        "site_id BIGINT, latitude DOUBLE, longitude DOUBLE, category STRING")
+    got = {r["site_id"]: r.asDict() for r in P.category_gap(sites, places).collect()}
+    assert set(got) == {1, 2, 3}
+    assert (got[1]["nearby_places"], got[1]["nearby_reviews"], got[1]["same_category_places"],
+            got[1]["same_category_reviews"]) == (3, 180, 2, 150)
+    assert abs(got[1]["gap_score"] - 60.0 / 3) < 1e-12 and abs(got[1]["category_share"] - 2 / 3) < 1e-12
+    assert got[2]["same_category_places"] is None and got[2]["gap_score"] is None and got[2]["reviews_per_place"] == 60.0
+    assert (got[3]["nearby_places"], got[3]["same_category_places"], got[3]["gap_score"]) == (0, 0, None)
