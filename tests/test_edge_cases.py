@@ -171,6 +171,19 @@ def test_category_totals_equal_brute_force(spark, leaf_points):
         assert (got[k][0], got[k][2]) == (c, vn) and abs(got[k][1] - s_) <= 1e-9
 
 
+def test_radius_plans_have_no_pair_products(spark, capsys):
+    """Every join in the cube count is an equi-join on cube ids: no cartesian or nested-loop product."""
+    rows = [(49.28 + i * 1e-4, -123.12 + (i % 7) * 1e-4, "A" if i % 2 else None) for i in range(60)]
+    df = spark.createDataFrame(rows, "latitude DOUBLE, longitude DOUBLE, primary_category STRING")
+    places = df.withColumn("score", F.lit(1.0))
+    for out in (spatial.radius_counts(df, df, leaf_points=4),
+                spatial.radius_category_totals(df.select("latitude", "longitude"), places, "score", leaf_points=4)):
+        out.explain(mode="formatted")
+        plan = capsys.readouterr().out
+        assert "Join" in plan
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
 def test_grid_cells(spark):
     pts = [(49.0, -123.0)] * 5 + [(49.4, -122.8)]
     df = spark.createDataFrame(pts, "latitude DOUBLE, longitude DOUBLE")
