@@ -9,8 +9,6 @@ special case at the poles or the antimeridian.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,14 +40,3 @@ def degree_distance(lat: Column, lon: Column, anchor: tuple[float, float] = DOWN
 def in_box(lat: Column, lon: Column, box: tuple[float, float, float, float] = STUDY_BOX) -> Column:
     """Inclusive bounding-box test."""
     return lat.between(box[0], box[1]) & lon.between(box[2], box[3])
-
-
-def chord_for_geodesic(radius_m: float) -> float:
-    """The chord length on a sphere of the mean radius whose arc is ``radius_m``.
-
-    Used only to widen the cube edge safely; the radius test itself compares
-    against ``radius_m`` (the chord is shorter than the arc by r^3/24R^2,
-    about 0.1 micrometre at 500 m).
-    """
-    r_mean = 6371008.8
-    return 2.0 * r_mean * math.sin(radius_m / (2.0 * r_mean))
