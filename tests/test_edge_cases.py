@@ -184,6 +184,25 @@ def test_radius_plans_have_no_pair_products(spark, capsys):
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+@pytest.mark.parametrize("radius_m,spread", [(50.0, 0.0005), (2000.0, 0.02)])
+def test_cube_count_other_radii(spark, radius_m, spread):
+    """The cube sizes follow the radius: small and large balls give the brute-force counts too."""
+    rng = np.random.default_rng(3)
+    n = 200
+    lat = 49.28 + rng.normal(0, spread, n)
+    lon = -123.12 + rng.normal(0, spread, n)
+    cats = rng.choice(["A", "B"], n)
+    df = spark.createDataFrame([(float(a), float(b), str(c)) for a, b, c in zip(lat, lon, cats)],
+                               "latitude DOUBLE, longitude DOUBLE, primary_category STRING")
+    got = {(r["_klat"], r["_klon"], r["_kcat"]): (r["_n_all"], r["_n_same"])
+           for r in spatial.radius_counts(df, df, radius_m=radius_m, leaf_points=8).collect()}
+    xyz = _ecef(lat, lon)
+    near = ((xyz[:, None, :] - xyz[None, :, :]) ** 2).sum(-1) <= radius_m ** 2
+    same = cats[:, None] == cats[None, :]
+    assert got == {(float(lat[i]), float(lon[i]), str(cats[i])): (int(near[i].sum()), int((near[i] & same[i]).sum()))
+                   for i in range(n)}
+
+
 def test_grid_cells(spark):
     pts = [(49.0, -123.0)] * 5 + [(49.4, -122.8)]
     df = spark.createDataFrame(pts, "latitude DOUBLE, longitude DOUBLE")
