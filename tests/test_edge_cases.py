@@ -203,6 +203,21 @@ def test_cube_count_other_radii(spark, radius_m, spread):
                    for i in range(n)}
 
 
+def test_radius_counts_on_empty_and_lone_rows(spark):
+    schema = "latitude DOUBLE, longitude DOUBLE, primary_category STRING"
+    empty = spark.createDataFrame([], schema)
+    assert spatial.with_competitor_counts(empty).collect() == []
+    one = spark.createDataFrame([(49.28, -123.12, "A"), (None, -123.1, "B")], schema)
+    got = sorted(((r["primary_category"], r["competitor_count"], r["similar_cuisine_count"])
+                  for r in spatial.with_competitor_counts(one).collect()))
+    assert got == [("A", 0, 0), ("B", None, None)]
+    sites = spark.createDataFrame([(1, 49.28, -123.12, "A")], "site_id BIGINT, latitude DOUBLE, longitude DOUBLE, "
+                                                              "category STRING")
+    near = spatial.with_nearby_counts(sites, empty, site_category="category").collect()
+    assert [(r["competitor_count"], r["similar_cuisine_count"]) for r in near] == [(0, 0)]
+    assert spatial.nearby_category_profile(sites, empty.withColumn("v", F.lit(1.0)), "v").collect() == []
+
+
 def test_grid_cells(spark):
     pts = [(49.0, -123.0)] * 5 + [(49.4, -122.8)]
     df = spark.createDataFrame(pts, "latitude DOUBLE, longitude DOUBLE")
