@@ -109,8 +109,11 @@ def _ball_parts(p: DataFrame, b: DataFrame, radius_m: float, leaf_points: int,
     whole, pairs = [], []
     for level in range(max_level + 1):
         edge = edge0 / 2 ** level
-        f = frontier.select("_pid", "_cat", "_x", "_y", "_z", "_cx", "_cy", "_cz", "_cw", "_cn", "_cm",
-                            _classify(edge, radius_m).alias("_k")).where(F.col("_k") > 0).checkpoint()
+        k = _classify(edge, radius_m)
+        # Only wholly-inside cubes read the per-category map; crossing cubes drop it before the checkpoint.
+        f = frontier.select("_pid", "_cat", "_x", "_y", "_z", "_cx", "_cy", "_cz", "_cw", "_cn",
+                            F.when(k == 1, F.col("_cm")).alias("_cm"), k.alias("_k")) \
+            .where(F.col("_k") > 0).checkpoint()
         whole.append(f.where(F.col("_k") == 1).select("_pid", "_cat", "_cw", "_cm"))
         last = level == max_level
         leaf = f.where((F.col("_k") == 2) & (F.lit(last) | (F.col("_cn") <= leaf_points)))
