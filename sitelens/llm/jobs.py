@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm import lines, mixing, token_counts, token_files
+from sitelens.llm import lines, mixing, near_duplicates, quality, token_counts, token_files
 from sitelens.session import run_folder
 
 
@@ -35,6 +35,27 @@ def run_source_mix(spark: SparkSession, base: str) -> DataFrame:
     return mixing.mix_report(_documents(spark, base))
 
 
+def run_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return near_duplicates.near_duplicates(_documents(spark, base))
+
+
+def fit_quality(spark: SparkSession, base: str) -> quality.QualityModel:
+    """The quality model from the labels outside the held-out fifth of the documents."""
+    labels = spark.read.parquet(f"{base}/labels.parquet").where(~_held_out()).select("doc_id", F.col("quality").alias("label"))
+    return quality.train_quality(_documents(spark, base), labels)
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def run_quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Quality score of every document, and whether it passes at 0.3."""
+    scored = quality.score_quality(_documents(spark, base).select("doc_id", "text", "n_chars"), fit_quality(spark, base))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def run_token_files(spark: SparkSession, base: str) -> DataFrame:
     """Where each document's ids stand in the corpus's token files, how many there are, and their checksum."""
     path = run_folder(spark, "token-files")

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from sitelens.llm import text_bytes as tb
 
-MEMO_PIECES = 2_000_000
+MEMO_PIECES = 1_000_000
 _GROUP = 64
 
 
