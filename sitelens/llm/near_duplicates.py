@@ -6,10 +6,11 @@ depth, the number of shared prefix shingles asked for, by the cost of the candid
 frequencies along its prefix, from a fixed-size count of all shingles.  Two documents are compared at the
 smaller of their depths.
 
-Exact copies count as one.  To keep a large group of near copies from making all its pairs, every document is
-first compared with the first and last document of each of its prefix shingles.  These links join most of a group;
-then only pairs that the links so far leave apart are counted and compared.  Since pairs already joined
-can't change what is reachable, groups are the same as from all pairs.
+Exact copies count as one.  In a long list of documents that share a prefix shingle, counting all pairs would
+cost its square.  So the documents of long lists first meet a few hubs of their list, picked by hash, and
+then hubs of the list's largest group.  These links join most of a group of near copies; after them, only
+pairs that are still apart are counted and compared.  Pairs already joined can't change what is
+reachable, so groups are the same as from all pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.llm import text_bytes as tb
@@ -29,6 +30,8 @@ SLOT_BITS = 18
 MAX_DEPTH = 8
 COMPARE_COST = 8
 HOT_ROWS = 100_000
+LONG_LIST = 16
+HUBS = 4
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -97,7 +100,7 @@ def prefixes(hashes: np.ndarray, first: np.ndarray, counts: np.ndarray, percent:
     place = np.arange(len(hashes)) - first[text]
     used = place < (base + depth - 1)[text]
     text, place = text[used], place[used]
-    return text, hashes[used], np.maximum(1, place - base[text] + 2), depth[text], often[used]
+    return text, hashes[used], place - base[text] + 2, depth[text], often[used]
 
 
 def postings(docs: DataFrame, size: int, percent: int, counts: np.ndarray) -> DataFrame:
@@ -154,24 +157,52 @@ def _compare(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
         "a", "b", "left", "right").mapInArrow(_overlaps(size, percent), "a long, b long")
 
 
-def _apart(active: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs that the links so far leave apart and that share enough prefix shingles.
+def _spanning(active: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Lists whose documents are not all in one group yet: each row's group, and the list's largest one."""
+    root = F.col("content")
+    if groups is not None:
+        active, root = active.join(groups.withColumnRenamed("node", "content"), "content", "left"), F.coalesce("root", "content")
+    rows = active.withColumn("root", root)
+    sizes = rows.groupBy("shingle", "root").agg(F.count("*").alias("size"))
+    main = sizes.groupBy("shingle").agg(F.max(F.struct("size", "root")).alias("main"), F.count("*").alias("groups"))
+    return rows.join(main.where("groups > 1").select("shingle", F.col("main.root").alias("main"), F.col("main.size").alias("size")), "shingle")
+
+
+def _to_hubs(rows: DataFrame, seed: int) -> DataFrame:
+    """Pairs of each document outside its list's largest group with a few of that group; of any, before there are groups."""
+    picks = [F.min(F.struct(F.xxhash64("content", F.lit(seed + k)), "content"))["content"] for k in range(HUBS)]
+    hubs = rows.where("root = main or size = 1").groupBy("shingle").agg(F.array_distinct(F.array(*picks)).alias("hubs"))
+    pairs = rows.where("root <> main or size = 1").select("shingle", "content").join(hubs, "shingle").select("content", "hubs").distinct()
+    return pairs.select(F.col("content").alias("a"), F.explode("hubs").alias("b")).where("a <> b").distinct()
+
+
+def _apart(rows: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs of different groups that share enough prefix shingles.
 
-    In each shingle's list, documents outside its largest group meet all others but their own group's.
+    In each list, documents outside the largest group meet all others but their own group's.  The smaller set of a
+    pair needs a larger part in common, so a shorter prefix of it does.  Shingles beyond the prefixes can
+    add a known number at most to what the pair shares; with less than the rest, it is no candidate.
     """
-    rows = (active.join(groups.withColumnRenamed("node", "content"), "content", "left")
-            .withColumn("root", F.coalesce("root", "content")))
-    sizes = rows.groupBy("shingle", "root").agg(F.count("*").alias("size"))
-    main = sizes.groupBy("shingle").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("groups"))
-    rows = written(rows.join(main.where("groups > 1").drop("groups"), "shingle"), "apart")
+    def overlap(n: Column) -> Column:
+        return F.ceil(n * percent / 100)
+
+    def overlap_as_smaller(n: Column) -> Column:
+        return F.ceil(n * (2 * percent) / (100 + percent))
+
     x, y = rows.where("root <> main").alias("x"), rows.alias("y")
-    least = F.least("x.depth", "y.depth")
+    depth, small, large = F.least("x.depth", "y.depth"), F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
+
+    def within(side: str) -> Column:
+        n = F.col(f"{side}.n")
+        return F.col(f"{side}.tier") + F.when(n == small, overlap_as_smaller(n) - overlap(n)).otherwise(0) <= depth
+
     met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root"))
                  & ((F.col("y.root") == F.col("y.main")) | (F.col("x.content") < F.col("y.content")))
-                 & (F.col("x.tier") <= least) & (F.col("y.tier") <= least)
-                 & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent))
+                 & (small * 100 >= large * percent) & within("x") & within("y"))
+    beyond = F.greatest(overlap_as_smaller(small), overlap(large))
+    needed = F.ceil((small + large) * percent / (100 + percent)) - beyond + depth
     return (met.groupBy(F.least("x.content", "y.content").alias("a"), F.greatest("x.content", "y.content").alias("b"))
-            .agg(F.count("*").alias("shared"), F.min(least).alias("depth")).where("shared >= depth").select("a", "b"))
+            .agg(F.count("*").alias("shared"), F.min(F.greatest(depth, needed)).alias("needed")).where("shared >= needed").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -184,18 +215,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     known = written(profile(docs, size), "shingle-sets")
-    first, last = F.min("content").over(Window.partitionBy("shingle", "part")), F.max("content").over(Window.partitionBy("shingle", "part"))
-    active = written(postings(docs, size, percent, shingle_counts(docs, size)).withColumn("first", first).withColumn("last", last)
-                     .where("first <> last or parts > 1").distinct(), "shared-shingles")
+    same = Window.partitionBy("shingle", "part")
+    active = written(postings(docs, size, percent, shingle_counts(docs, size)).withColumn("first", F.min("content").over(same))
+                     .withColumn("last", F.max("content").over(same)).withColumn("listed", F.count("*").over(same))
+                     .where("first <> last or parts > 1").drop("first", "last", "part").distinct(), "shared-shingles")
     classes = known.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
     needed = classes.join(active.select("content").distinct(), "content")
     texts = written(docs.join(needed, "doc_id").select("content", "text").dropDuplicates(["content"]), "shared-texts")
-    hubs = active.where("parts > 1").select("shingle", "first").distinct()
-    hubs = hubs.join(hubs.groupBy("shingle").agg(F.min("first").alias("b")), "shingle").select(F.col("first").alias("a"), "b")
-    stars = active.select(F.col("content").alias("a"), F.explode(F.array_distinct(F.array("first", "last"))).alias("b"), "depth").where("a <> b")
-    stars = stars.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("depth").alias("depth")).where("shared >= depth").select("a", "b")
-    links = written(_compare(stars.union(hubs.where("a <> b")).distinct(), texts, size, percent), "links")
-    more = written(_compare(_apart(active, components(links), percent), texts, size, percent), "links")
+    long, links, groups = active.where((F.col("listed") >= LONG_LIST) | (F.col("parts") > 1)), None, None
+    for step in range(2):
+        found = written(_compare(_to_hubs(_spanning(long, groups), step * HUBS), texts, size, percent), "links")
+        links = found if links is None else links.union(found)
+        groups = components(links)
+    more = written(_compare(_apart(written(_spanning(active, groups), "apart"), percent), texts, size, percent), "links")
     groups = components(links.union(more)).withColumnRenamed("node", "content")
     roots = classes.join(groups, "content", "left").withColumn("root", F.coalesce("root", "content"))
     smallest = roots.groupBy("root").agg(F.min("doc_id").alias("component_id"))
