@@ -57,7 +57,44 @@ _ALNUM = np.zeros(256, bool)
 _ALNUM[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 
 
-class PieceEncoder:
+class PieceMemo:
+    """Ids of the pieces seen so far by hash; at ``memo_pieces`` it starts anew.  Subclasses encode new pieces."""
+
+    def __init__(self, memo_pieces: int = MEMO_PIECES):
+        self.memo_pieces = memo_pieces
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.first, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _learn(self, keys: np.ndarray, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Where each piece's ids start, how many there are, and all ids."""
+        raise NotImplementedError
+
+    def entries(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The memo's entry for each range of ``data``; ranges with equal keys have equal ids."""
+        distinct, where, entry = np.unique(keys, return_index=True, return_inverse=True)
+        if len(self.keys) + len(distinct) > self.memo_pieces:
+            self._forget()
+        new = ~np.isin(distinct, self.keys, assume_unique=True)
+        if new.any():
+            raw = data.tobytes()
+            first, lengths, ids = self._learn(distinct[new], [raw[starts[i]:ends[i]] for i in where[new]])
+            at = np.searchsorted(self.keys, distinct[new])
+            self.keys, self.lengths = np.insert(self.keys, at, distinct[new]), np.insert(self.lengths, at, lengths)
+            self.first = np.insert(self.first, at, first + len(self.ids))
+            self.ids = np.concatenate([self.ids, *ids])
+        return np.searchsorted(self.keys, distinct)[entry]
+
+    def gather(self, entry: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all entries in a row, and where those of each text start, given its first entry."""
+        lengths = self.lengths[entry].astype(np.int64)
+        total = np.concatenate([[0], np.cumsum(lengths)])
+        return self.ids[spread(self.first[entry], lengths)], total[first]
+
+
+class PieceEncoder(PieceMemo):
     """Ids or token counts of whole texts, as ``encode(text, add_special_tokens=False)`` gives them."""
 
     def __init__(self, path: str, memo_pieces: int = MEMO_PIECES):
@@ -78,18 +115,13 @@ class PieceEncoder:
         self.starts_word = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.starts_word[i] = token.startswith("Ġ")
-        self.memo_pieces = memo_pieces
-        self._forget()
-
-    def _forget(self) -> None:
-        self.keys, self.first, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
-        self.ids = np.zeros(0, np.uint32)
+        super().__init__(memo_pieces)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, keys: np.ndarray, pieces: list[bytes]) -> None:
-        """Add pieces to the memo.  Plain words share a library call: only the first token of each has a space."""
+    def _learn(self, keys: np.ndarray, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Plain words share a library call: only the first token of each has a space."""
         plain = [i for i, p in enumerate(pieces) if p[:1] == b" " and p.count(b" ") == 1]
         ids, lengths = [], np.zeros(len(pieces), np.int64)
         groups = [plain[a:a + _GROUP] for a in range(0, len(plain), _GROUP)]
@@ -105,11 +137,8 @@ class PieceEncoder:
             ids.append(np.array(found, np.uint32))
         order = np.array(plain + alone, np.int64)
         first = np.zeros(len(pieces), np.int64)
-        first[order] = np.cumsum(lengths[order]) - lengths[order] + len(self.ids)
-        at = np.searchsorted(self.keys, keys)
-        self.keys, self.first = np.insert(self.keys, at, keys), np.insert(self.first, at, first)
-        self.lengths = np.insert(self.lengths, at, lengths)
-        self.ids = np.concatenate([self.ids, *ids])
+        first[order] = np.cumsum(lengths[order]) - lengths[order]
+        return first, lengths, ids
 
     def _pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Memo entry of every piece in order, and each text's first piece (one more than texts)."""
@@ -119,14 +148,7 @@ class PieceEncoder:
             begins[safe_cuts(data, self.marks)] = True
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(data))
-        distinct, where, entry = np.unique(tb.hash_ranges(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.keys) + len(distinct) > self.memo_pieces:
-            self._forget()
-        new = ~np.isin(distinct, self.keys, assume_unique=True)
-        if new.any():
-            raw = data.tobytes()
-            self._learn(distinct[new], [raw[starts[i]:ends[i]] for i in where[new]])
-        return np.searchsorted(self.keys, distinct)[entry], np.searchsorted(starts, offsets)
+        return self.entries(data, starts, ends, tb.hash_ranges(data, starts, ends)), np.searchsorted(starts, offsets)
 
     def count(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Number of tokens of every text."""
@@ -136,10 +158,7 @@ class PieceEncoder:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's start (one more than texts)."""
-        entry, first = self._pieces(data, offsets)
-        lengths = self.lengths[entry].astype(np.int64)
-        total = np.concatenate([[0], np.cumsum(lengths)])
-        return self.ids[spread(self.first[entry], lengths)], total[first]
+        return self.gather(*self._pieces(data, offsets))
 
 
 _loaded: dict[str, PieceEncoder] = {}
