@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm import lines, mixing, near_duplicates, quality, token_counts, token_files
+from sitelens.llm import (lines, merge_dropout, mixing, near_duplicates, pivot_search, quality, token_counts, token_files,
+                          vantage_trees)
 from sitelens.session import run_folder
 
 
@@ -66,3 +67,23 @@ def run_token_files(spark: SparkSession, base: str) -> DataFrame:
 def run_token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed a context of 512."""
     return token_counts.count_tokens(_documents(spark, base), _tokenizer("byte_bpe_50k.json"))
+
+
+def run_merge_dropout(spark: SparkSession, base: str) -> DataFrame:
+    """Pieces of every document with a tenth of merges skipped: their number, checksum, and whether they decode to the text."""
+    model = _tokenizer("piece_bpe_32k.model")
+    docs = _documents(spark, base).select("doc_id", F.coalesce("text", F.lit("")).alias("original"), "text")
+    decoded = merge_dropout.decode_pieces(merge_dropout.encode_pieces(docs, model), model)
+    return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"),
+                          (F.col("text") == F.col("original")).alias("lossless"))
+
+
+def run_exact_search(spark: SparkSession, base: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all, in whole numbers."""
+    found = pivot_search.search_exact(spark.read.parquet(f"{base}/embeddings.parquet"), every=50, k=5, quantum=256)
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def run_tree_search(spark: SparkSession, base: str) -> DataFrame:
+    """About the twenty best matches of every twentieth vector among all."""
+    return vantage_trees.search_trees(spark.read.parquet(f"{base}/embeddings.parquet"), every=20, k=20)
