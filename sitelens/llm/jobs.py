@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm import (lines, merge_dropout, mixing, near_duplicates, pivot_search, quality, token_counts, token_files,
-                          vantage_trees)
+from sitelens.llm import (lines, merge_dropout, mixing, near_duplicates, pivot_search, quality,
+                          repeated_passages, token_counts, token_files, vantage_trees)
 from sitelens.session import run_folder
 
 
@@ -87,3 +87,8 @@ def run_exact_search(spark: SparkSession, base: str) -> DataFrame:
 def run_tree_search(spark: SparkSession, base: str) -> DataFrame:
     """About the twenty best matches of every twentieth vector among all."""
     return vantage_trees.search_trees(spark.read.parquet(f"{base}/embeddings.parquet"), every=20, k=20)
+
+
+def run_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Passages of 50 or more words that stand in more than one document."""
+    return repeated_passages.repeated_passages(_documents(spark, base))
