@@ -143,7 +143,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Passages of at least ``min_words`` words that also stand in another document.
 
     One row per passage: doc_id, first_word (from 0), n_words, and also_in, the smallest id of a document found to
-    share part of it.  Overlapping matches are one passage.  One word repeated over and over is no passage by itself.  Words are runs without ASCII white space; A-Z count as lower case.
+    share part of it.  Overlapping matches are one passage.  One word repeated over and over is no passage by itself.
+    Since suffixes meet their neighbours only, a group of copies with different edits may leave a few repeated words unmarked.  Words are runs without ASCII white space; A-Z count as lower case.
     Documents without a repeated passage, an id or a text have no row; of rows with one id the first text counts.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
