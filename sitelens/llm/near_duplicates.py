@@ -31,6 +31,7 @@ MAX_DEPTH = 8
 COMPARE_COST = 8
 HOT_ROWS = 100_000
 LONG_LIST = 16
+BROADCAST_ROWS = 1_000_000
 HUBS = 4
 
 
@@ -55,14 +56,14 @@ def _content(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def profile(docs: DataFrame, size: int) -> DataFrame:
-    """Per document: doc_id, n_shingles and the content number of its set."""
+    """Per document: doc_id, a hash of its text, n_shingles and the content number of its set."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, hashes, first in _sets(batch["text"], size):
-                yield pa.RecordBatch.from_arrays([batch["doc_id"][a:b], pa.array(np.diff(first)), pa.array(_content(hashes, first))],
-                                                 ["doc_id", "n_shingles", "content"])
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][a:b], batch["mark"][a:b], pa.array(np.diff(first)),
+                                                  pa.array(_content(hashes, first))], ["doc_id", "mark", "n_shingles", "content"])
 
-    return docs.mapInArrow(read, "doc_id long, n_shingles long, content long")
+    return docs.mapInArrow(read, "doc_id long, mark long, n_shingles long, content long")
 
 
 def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
@@ -150,8 +151,16 @@ def _overlaps(size: int, percent: int):
     return compare
 
 
+def _small(ids: DataFrame) -> DataFrame:
+    """A table of ids, to be broadcast if it has at most ``BROADCAST_ROWS`` rows, so that texts it picks needn't be shuffled."""
+    ids = written(ids, "ids")
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
 def _compare(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links among ``pairs`` (a, b).  The text of b, often the same for many pairs, travels to a."""
+    pairs = written(pairs, "pairs")
+    texts = texts.join(_small(pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()), "content", "left_semi")
     right = pairs.join(texts.select(F.col("content").alias("b"), F.col("text").alias("right")), "b")
     return right.join(texts.select(F.col("content").alias("a"), F.col("text").alias("left")), "a").select(
         "a", "b", "left", "right").mapInArrow(_overlaps(size, percent), "a long, b long")
@@ -213,15 +222,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     at least ``percent`` hundredths of their union.  Null, empty and blank texts have no shingles and no links.  Rows with
     one doc_id share its component; a null doc_id is never a component's smallest.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("mark", F.xxhash64("text"))
     known = written(profile(docs, size), "shingle-sets")
     same = Window.partitionBy("shingle", "part")
     active = written(postings(docs, size, percent, shingle_counts(docs, size)).withColumn("first", F.min("content").over(same))
                      .withColumn("last", F.max("content").over(same)).withColumn("listed", F.count("*").over(same))
                      .where("first <> last or parts > 1").drop("first", "last", "part").distinct(), "shared-shingles")
     classes = known.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
-    needed = classes.join(active.select("content").distinct(), "content")
-    texts = written(docs.join(needed, "doc_id").select("content", "text").dropDuplicates(["content"]), "shared-texts")
+    first = known.where("n_shingles > 0").groupBy("content").agg(F.min(F.struct(F.coalesce("doc_id", F.lit(0)).alias("id"), "mark")).alias("first"))
+    needed = _small(first.join(active.select("content").distinct(), "content").select("content", "first.*"))
+    texts = written(docs.withColumn("id", F.coalesce("doc_id", F.lit(0))).join(needed, ["id", "mark"]).select("content", "text"), "shared-texts")
     long, links, groups = active.where((F.col("listed") >= LONG_LIST) | (F.col("parts") > 1)), None, None
     for step in range(2):
         found = written(_compare(_to_hubs(_spanning(long, groups), step * HUBS), texts, size, percent), "links")
