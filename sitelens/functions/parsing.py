@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal: optional sign, digits with an optional fraction, or a bare fraction.
 # Thousands separators, words, 'NaN' and exponents are rejected (try_cast alone accepts some).
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def plain_decimal(col: Column | str) -> Column:

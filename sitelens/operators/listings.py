@@ -26,7 +26,7 @@ def conform_review_feed(feed: DataFrame) -> DataFrame:
         F.col("street").alias("address"),
         city.alias("city"),
         plain_decimal("totalScore").alias("stars"),
-        plain_decimal("reviewsCount").cast("bigint").alias("review_count"),
+        plain_decimal("reviewsCount").try_cast("bigint").alias("review_count"),
         F.col("categoryName").alias("primary_category"),
         F.lit(2).cast("int").alias("price_level"),
         F.lit("google_reviews").alias("data_source"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sitelens.functions.text import contains_any
 
 SUPPORTED = {".csv": "csv", ".json": "json", ".geojson": "geojson"}
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def read_landing_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -71,7 +71,7 @@ def csv_fields(line: Column) -> Column:
     """Split one CSV line into unquoted text fields; quoted fields keep commas and doubled quotes."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
     return F.transform(raw, lambda f: F.when(
-        f.rlike(r'^".*"$'), F.replace(F.substring(f, 2, F.greatest(F.length(f) - 2, F.lit(0))), F.lit('""'),
+        f.rlike(r'(?s)^".*"\z'), F.replace(F.substring(f, 2, F.greatest(F.length(f) - 2, F.lit(0))), F.lit('""'),
                                        F.lit('"'))).otherwise(f))
 
 
@@ -226,7 +226,7 @@ def read_csv_source(spark: SparkSession, files: DataFrame, path: str, staging: s
 
 def filtered_features(files: DataFrame, path: str, keywords, columns) -> DataFrame:
     """Features of one GeoJSON file where any listed property contains any keyword (case-insensitive)."""
-    feats = geojson_features(files.where(F.col("path") == path))
+    feats = geojson_features(files.where(F.col("path") == path), None)
     props = F.from_json("feature", "properties MAP<STRING, STRING>")["properties"]
     cond = F.lit(False)
     for c in columns or []:
@@ -265,11 +265,11 @@ def ingest_sources(spark: SparkSession, specs: DataFrame, files: DataFrame, out:
                 feats.select("feature").write.mode("overwrite").text(target)
                 written = spark.read.text(target).count()
             else:
-                json_records(files.where(F.col("path") == path)).select("record").write.mode("overwrite").text(target)
+                json_records(files.where(F.col("path") == path), None).select("record").write.mode("overwrite").text(target)
                 written = spark.read.text(target).count()
             report.append((spec["name"], spec["output_name"], True, written, None))
         except Exception as exc:  # a failing source is reported, the others go on
-            report.append((spec["name"], spec["output_name"], False, None, f"{type(exc).__name__}: {exc}"[:500]))
+            report.append((spec["name"], spec["output_name"], False, None, f"{type(exc).__name__}: {exc}"))
     result = spark.createDataFrame(report, "name STRING, output_name STRING, succeeded BOOLEAN, "
                                            "rows_written BIGINT, error STRING")
     manifest = validation.alias("v").join(specs.alias("s"), "name").join(

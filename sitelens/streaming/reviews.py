@@ -46,14 +46,13 @@ def sentiment_updates(stream: DataFrame) -> DataFrame:
         *[F.round(100.0 * F.col(f"_{lab.lower()}") / n, 2).alias(f"{lab.lower()}_pct") for lab in LABELS])
 
 
-def daily_volume_updates(stream: DataFrame, lateness: str = "401 days") -> DataFrame:
+def daily_volume_updates(stream: DataFrame) -> DataFrame:
     """Distinct reviews and mean rating per place and UTC publication day, as a streaming aggregate.
 
-    The watermark on ``published_at`` is longer than the longest collection
-    delay, so no late review is dropped, while state for days beyond it is
-    released.
+    There is no watermark: a backlog may arrive in any order, and no late
+    review is dropped.  State keeps every review id and day.
     """
-    d = stream.withWatermark("published_at", lateness).dropDuplicatesWithinWatermark(["review_id"])
+    d = stream.dropDuplicates(["review_id"])
     agg = d.groupBy("place_key", F.window("published_at", "1 day").alias("_day")).agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("avg_rating"))
     return agg.select("place_key", utc_date(F.col("_day.start")).alias("day"), "reviews", "avg_rating")
