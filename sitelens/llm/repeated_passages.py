@@ -1,10 +1,11 @@
-"""Find long passages that documents repeat, through a sparse suffix array.
-
-Of all word suffixes only those at minimisers stay: positions whose word group hashes lowest within some
-window.  Windows are chosen so that every passage of ``min_words`` holds one, at the same place in each
-document.  The suffixes of the whole corpus are sorted by range partitions, so even a passage in a third of
-all documents is spread over tasks, and each suffix meets only its neighbours from other documents: once with
-the words after it deciding who is near, once with those before it.  Matches are then extended left and right on the texts themselves and kept if they are long enough.
+"""Find long passages that documents repeat, through a suffix array sorted as deep as the shortest passage.
+
+A passage of ``min_words`` stands in two documents exactly if suffixes of both agree in their first
+``min_words`` words, so the array is sorted by those words (by their hash) and no further; suffixes that agree are then neighbours,
+however many there are and whatever surrounds them.  Most suffixes can't have such a partner.  A sparse array
+sorts them out first: of each ``min_words`` words only the word group that hashes lowest enters it, which is the
+same group wherever the words stand, and only suffixes whose group stands in another document go on.  Both arrays are
+sorted by range partitions, so even a passage in a third of all documents is spread over tasks.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,133 +31,99 @@ def _slide(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:len(values) - (size - width)], values[size - width:]) if size > width else values
 
 
-def minimisers(words: np.ndarray, first: np.ndarray, min_words: int) -> np.ndarray:
-    """Positions of the selected suffixes among the words of all texts.
+def _suffixes(batch: pa.RecordBatch, min_words: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Of all suffixes with ``min_words`` words or more: word hashes, first word among them, text, first word in it, lowest group."""
+    data, offsets = tb.flat(batch["text"])
+    group = min(GROUP, min_words)
+    for a, b in tb.slices(offsets, 1 << 20):
+        lower = tb.LOWER[data[offsets[a]:offsets[b]]]
+        starts, ends, first = tb.words(lower, offsets[a:b + 1] - offsets[a])
+        if len(starts) < min_words:
+            continue
+        words = tb.hash_ranges(lower, starts, ends)
+        text = np.repeat(np.arange(b - a), np.diff(first))
+        at = np.flatnonzero(np.arange(len(words)) + min_words <= first[text + 1])
+        lowest = _slide(tb.combine(words, group), min_words - group + 1, np.minimum)
+        yield words, at, text[at] + a, at - first[text[at]], lowest[at].view(np.int64)
+
+
+def _lowest_groups(min_words: int):
+    """The sparse array's entries: each document's lowest word groups."""
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, text, _, lowest in _suffixes(batch, min_words):
+                new = np.ones(len(text), bool)
+                new[1:] = (lowest[1:] != lowest[:-1]) | (text[1:] != text[:-1])
+                yield pa.RecordBatch.from_arrays([pa.array(lowest[new]), batch["doc_id"].take(pa.array(text[new])), pa.array(np.zeros(new.sum(), np.int64))],
+                                                 ["start", "doc_id", "word"])
+
+    return select
+
 
-    Within a run of equal word groups, as one word repeated makes, only the first is selected.
-    """
-    if len(words) < min_words:
-        return np.zeros(0, np.int64)
-    window = min_words - GROUP + 1
-    groups = tb.combine(words, GROUP)
-    inside = np.ones(len(groups), bool)
-    for k in range(1, GROUP):
-        at = first[1:][np.diff(first) >= k] - k
-        inside[at[at < len(groups)]] = False
-    top = np.uint64(0xFFFFFFFFFFFFFFFF)
-    groups = np.where(inside, groups, top)
-    edge = np.full(window - 1, top)
-    low = _slide(np.concatenate([edge, groups, edge]), window, np.minimum)
-    chosen = (_slide(np.where(low == top, 0, low), window, np.maximum) == groups) & inside
-    chosen[1:] &= groups[1:] != groups[:-1]
-    return np.flatnonzero(chosen)
-
-
-def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    lower = tb.LOWER[data]
-    starts, ends, first = tb.words(lower, offsets)
-    return tb.hash_ranges(lower, starts, ends), first
-
-
-def suffixes(docs: DataFrame, min_words: int) -> DataFrame:
-    """The selected suffixes: hashes of their first 12 words, of 12 more and of 12 before, document, and first word."""
+def _whole_starts(min_words: int):
+    """The deep array's entries: suffixes whose lowest group is among the shared ones, by their first ``min_words`` words."""
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = tb.flat(batch["text"])
-            for a, b in tb.slices(offsets, 1 << 20):
-                words, first = _word_hashes(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                at = minimisers(words, first, min_words)
-                text = np.searchsorted(first, at, "right") - 1
-                at, text = (x[np.diff(first)[text] >= min_words] for x in (at, text))
-                ahead, behind = (np.zeros(len(at), np.uint64) for _ in range(2))
-                wide = tb.combine(words, 2 * GROUP)
-                here = at + 2 * GROUP <= first[text + 1]
-                ahead[here] = wide[at[here]]
-                here = at - GROUP >= first[text]
-                behind[here] = wide[at[here] - GROUP]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(tb.combine(words, GROUP)[at].view(np.int64)), pa.array(ahead.view(np.int64)), pa.array(behind.view(np.int64)), batch["doc_id"].take(pa.array(text + a)),
-                     pa.array(at - first[text])], ["start", "ahead", "behind", "doc_id", "word"])
-
-    return docs.mapInArrow(select, "start long, ahead long, behind long, doc_id long, word long")
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each suffix of a sorted partition with the nearest ones of other documents before and after it.
-
-    The partition's first and last suffix also come alone, to meet those of the next partitions.
+            shared = np.unique(batch["shared"].flatten().to_numpy())
+            for words, at, text, word, lowest in _suffixes(batch, min_words):
+                kept = np.isin(lowest, shared)
+                start = tb.combine(words, min_words)[at[kept]].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(start), batch["doc_id"].take(pa.array(text[kept])), pa.array(word[kept])],
+                                                 ["start", "doc_id", "word"])
+
+    return select
+
+
+def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Suffixes of a sorted partition that start like one of another document, with the two smallest documents that do.
+
+    The first and last start may go on in other partitions; all their suffixes come, marked as open.
     """
     held = [b for b in batches if len(b)]
     if not held:
         return
     rows = pa.Table.from_batches(held)
     start, doc, word = (rows[c].to_numpy() for c in ("start", "doc_id", "word"))
-    change = np.flatnonzero((start[1:] != start[:-1]) | (doc[1:] != doc[:-1])) + 1
-    run = np.searchsorted(change, np.arange(len(doc)), "right")
-    before = np.append(-1, change - 1)[run]
-    after = np.append(change, len(doc))[run]
-    left = np.concatenate([np.flatnonzero(before >= 0), np.flatnonzero(after < len(doc))])
-    right = np.concatenate([before[before >= 0], after[after < len(doc)]])
-    same = start[left] == start[right]
-    left, right = left[same], right[same]
-    ends = np.array([0, len(doc) - 1])
-    part = TaskContext.get().partitionId()
-    columns = [np.concatenate([doc[left], doc[ends]]), np.concatenate([doc[right], start[ends]]),
-               np.concatenate([word[left] - word[right], word[ends]]), np.concatenate([np.full(len(left), -1), [2 * part, 2 * part + 1]])]
-    yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["a", "b", "shift", "edge"])
-
-
-def _pairs(suffixes: DataFrame, *order: str) -> DataFrame:
-    """Documents (a, b) whose suffixes are neighbours in this order, and by how many words the match is shifted."""
-    order = ("start", *order, "doc_id", "word")
-    near = written(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-                   .mapInArrow(_neighbours, "a long, b long, shift long, edge long"), "neighbours")
-    along = Window.orderBy("edge")  # two rows per partition
-    edges = (near.where("edge >= 0").select("a", F.col("b").alias("start"), "shift", F.lag(F.struct("a", "b", "shift")).over(along).alias("p"))
-             .where("p.b = start and p.a <> a").select("a", F.col("p.a").alias("b"), (F.col("shift") - F.col("p.shift")).alias("shift")))
-    shift = F.when(F.col("a") < F.col("b"), F.col("shift")).otherwise(-F.col("shift"))
-    return near.where("edge < 0").drop("edge").union(edges).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), shift.alias("shift"))
-
-
-def _extend(min_words: int):
-    """Maximal common passages of two texts, for the shifts between them at which a suffix matched."""
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out: list[tuple[int, int, int, int]] = []
-            for k in range(len(batch)):
-                x, y = (_word_hashes(*tb.flat(batch[side][k:k + 1]))[0] for side in ("left", "right"))
-                a, b = batch["a"][k].as_py(), batch["b"][k].as_py()
-                for shift in batch["shifts"][k].as_py():
-                    begin, end = max(shift, 0), min(len(x), len(y) + shift)
-                    equal = np.concatenate([[False], x[begin:end] == y[begin - shift:end - shift], [False]])
-                    turns = np.flatnonzero(equal[1:] != equal[:-1]).reshape(-1, 2)
-                    for i, j in turns[turns[:, 1] - turns[:, 0] >= min_words] + begin:
-                        out += [(a, i, j, b), (b, i - shift, j - shift, a)]
-            columns = np.array(out, np.int64).reshape(-1, 4).T
-            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["doc_id", "begin", "end", "other"])
-
-    return extend
+    turn = np.append(True, start[1:] != start[:-1])
+    begin = np.flatnonzero(turn)
+    group = np.cumsum(turn) - 1
+    changes = np.append(np.flatnonzero(turn | np.append(False, doc[1:] != doc[:-1])), len(doc))
+    second = changes[np.searchsorted(changes, begin) + 1]
+    several = second < np.append(begin[1:], len(doc))
+    least, following = doc[begin], doc[np.where(several, second, begin)]
+    is_open = np.zeros(len(begin), bool)
+    is_open[[0, -1]] = True
+    kept = np.flatnonzero((several | is_open)[group])
+    group = group[kept]
+    columns = [start[kept], doc[kept], word[kept], least[group], following[group], is_open[group]]
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["start", "doc_id", "word", "least", "following", "open"])
+
+
+def _shared(suffixes: DataFrame) -> DataFrame:
+    """Suffixes that start like one of another document, and the smallest id of such a document as ``other``."""
+    found = written(suffixes.repartitionByRange("start", "doc_id", "word").sortWithinPartitions("start", "doc_id")
+                    .mapInArrow(_partners, "start long, doc_id long, word long, least long, following long, open boolean"), "partners")
+    ends = found.where("open").groupBy("start").agg(  # at most two starts and four documents per partition
+        F.array_sort(F.array_union(F.collect_set("least"), F.collect_set("following"))).alias("docs")).where("size(docs) > 1")
+    found = found.join(F.broadcast(ends), "start", "left").where("not open or docs is not null")
+    least, following = F.coalesce(F.col("docs")[0], "least"), F.coalesce(F.col("docs")[1], "following")
+    return found.select("start", "doc_id", "word", F.when(F.col("doc_id") == least, following).otherwise(least).alias("other"))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Passages of at least ``min_words`` words that also stand in another document.
 
-    One row per passage: doc_id, first_word (from 0), n_words, and also_in, the smallest id of a document found to
-    share part of it.  Overlapping matches are one passage.  One word repeated over and over is no passage by itself.
-    Since suffixes meet their neighbours only, a group of copies with different edits may leave a few repeated words unmarked.  Words are runs without ASCII white space; A-Z count as lower case.
-    Documents without a repeated passage, an id or a text have no row; of rows with one id the first text counts.
+    One row per passage: doc_id, first_word (from 0), n_words, and also_in, the smallest id of a document that shares
+    ``min_words`` words of it.  Overlapping and adjoining matches are one passage.  Words are runs without ASCII white space; A-Z count as lower case.
+    Documents without a repeated passage, an id or a text have no row; of rows with one id one text counts.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    array = written(suffixes(docs, min_words), "suffixes")
-    pairs = _pairs(array, "ahead", "behind").union(_pairs(array, "behind", "ahead"))
-    pairs = written(pairs.groupBy("a", "b").agg(F.collect_set("shift").alias("shifts")), "pairs")
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = written(docs.join(needed, "doc_id").dropDuplicates(["doc_id"]), "paired-texts")
-    both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b"))
-    found = both.select("a", "b", "shifts", "left", "right").mapInArrow(_extend(min_words), "doc_id long, begin long, end long, other long")
-    place = Window.partitionBy("doc_id").orderBy("begin", "end")
-    reached = F.max("end").over(place.rowsBetween(Window.unboundedPreceding, -1))
-    found = found.withColumn("new", F.when(F.col("begin") <= reached, 0).otherwise(1))
+    entry = "start long, doc_id long, word long"
+    groups = _shared(written(docs.mapInArrow(_lowest_groups(min_words), entry), "word-groups"))
+    groups = groups.groupBy("doc_id").agg(F.collect_set("start").alias("shared"))
+    texts = docs.join(groups, "doc_id").dropDuplicates(["doc_id"])
+    found = _shared(written(texts.mapInArrow(_whole_starts(min_words), entry), "suffixes"))
+    place = Window.partitionBy("doc_id").orderBy("word")
+    found = found.withColumn("new", F.when(F.col("word") <= F.lag("word").over(place) + min_words, 0).otherwise(1))
     return (found.withColumn("passage", F.sum("new").over(place.rowsBetween(Window.unboundedPreceding, 0))).groupBy("doc_id", "passage")
-            .agg(F.min("begin").alias("first_word"), (F.max("end") - F.min("begin")).alias("n_words"), F.min("other").alias("also_in")).drop("passage"))
+            .agg(F.min("word").alias("first_word"), (F.max("word") - F.min("word") + min_words).alias("n_words"), F.min("other").alias("also_in")).drop("passage"))

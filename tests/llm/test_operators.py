@@ -79,7 +79,8 @@ def test_near_duplicates_match_all_pairs(docs, texts, monkeypatch):
     assert found == {i: (len(sets[i]), root[i]) for i in sets}
 
 
-def test_repeated_passages_match_all_windows(docs, texts):
+def repeated_words(texts):
+    """Words of each text that lie in 50 words which another text has too, by comparing all windows."""
     words = {i: WORD.findall(t.translate(LOWER)) for i, t in texts.items()}
     holders = defaultdict(set)
     for i, w in words.items():
@@ -90,13 +91,36 @@ def test_repeated_passages_match_all_windows(docs, texts):
         for k in range(len(w) - 49):
             if len(holders[tuple(w[k:k + 50])]) > 1:
                 expected[i].update(range(k, k + 50))
+    return expected
+
+
+def passage_words(docs):
     found = defaultdict(set)
     for r in repeated_passages.repeated_passages(docs).collect():
         found[r.doc_id].update(range(r.first_word, r.first_word + r.n_words))
-    assert found.keys() == expected.keys()
-    assert all(found[i] <= expected[i] for i in expected)
-    # Suffixes meet their neighbours only, so a group of copies with different edits may leave out a few words.
-    assert sum(map(len, found.values())) >= 0.97 * sum(map(len, expected.values()))
+    return found
+
+
+def test_repeated_passages_match_all_windows(docs, texts):
+    assert passage_words(docs) == repeated_words(texts)
+
+
+def test_repeated_passages_around_a_common_shorter_text(spark):
+    """Made-up documents all hold one text of 45 words; pairs share 10 more words after, before or on both sides of it."""
+    rng = random.Random(8)
+
+    def text(n):
+        return ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+
+    common, texts = text(45), {}
+    for pair in range(150):
+        before, after = ((0, 10), (10, 0), (5, 5))[pair % 3]
+        shared = text(before) + common + text(after)
+        for i in (2 * pair, 2 * pair + 1):
+            texts[i] = " ".join(text(20) + shared + text(20))
+    texts |= {1000: "again " * 70, 1001: " ".join(text(9)) + " again" * 60}
+    found = repeated_passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_words, r.also_in) for r in found) == [(i, 55, i ^ 1) for i in range(300)] + [(1000, 70, 1001), (1001, 60, 1000)]
 
 
 @pytest.mark.parametrize("broadcast_bytes, shard_keys", [(64 << 20, 200_000), (1, 1)])
