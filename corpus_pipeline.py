@@ -32,11 +32,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample and repeat documents to bring their sources to target weights."""
-    return mixing.mix_documents(docs)
+    return mixing.mix_documents(docs, number="copy")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text with merge dropout."""
+    """Encode every text with merge dropout, each copy with its own skips."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return merge_dropout.encode_pieces(docs, model).select("doc_id", "source", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 

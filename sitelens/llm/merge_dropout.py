@@ -1,20 +1,24 @@
 """SentencePiece encoding with seeded merge dropout, and decoding.
 
 A BPE model merges neighbouring symbols by an agenda of candidates, best score first.  Here each candidate
-that comes up is skipped with a fixed probability, by a hash of the seed, the word's variant and the place
-of the merge.  Words thus get varied segmentations, always the same for the same seed, and every one of them
-decodes to the same text.  Merges never cross into the next word, so each distinct word and variant
-goes through the agenda once and stays in a bounded memo of its Python worker.
+that comes up is skipped with a fixed probability.  Every occurrence of a word draws its own skips, by a hash of the seed, the
+document, its copy and the place in it, so segmentations vary wherever a word stands, are always the same for the same seed, and
+all decode to the same text.  Merges never cross into the next word, and what a word becomes depends only on which
+of its merges are skipped.  Each distinct word and set of skips thus goes through the agenda once and stays in a bounded memo of
+its Python worker.
 """
 
 from __future__ import annotations
 
+import math
+import random
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
@@ -22,14 +26,13 @@ from sitelens.llm import text_bytes as tb
 from sitelens.llm.piece_encoder import PieceMemo, spread
 
 SPACE = "▁"
-VARIANTS = 4
-_WORD = (1 << 64) - 1
+SHORT_WORD = 22  # bytes; at most 3 * 21 candidates come up in such a word, so its skips fit 64 bits
 
 
 class DropoutEncoder(PieceMemo):
     """Encodes and decodes with the pieces and scores of a BPE ``.model`` file with byte fallback."""
 
-    def __init__(self, path: str, dropout: float = 0.1, seed: int = 0, variants: int = VARIANTS):
+    def __init__(self, path: str, dropout: float = 0.1, seed: int = 0):
         super().__init__()
         model = SentencePieceProcessor(model_file=path)
         ids = range(model.vocab_size())
@@ -42,21 +45,24 @@ class DropoutEncoder(PieceMemo):
         self.text = np.frombuffer(b"".join(parts), np.uint8)
         self.sizes = np.array([len(p) for p in parts])
         self.begin = np.cumsum(self.sizes) - self.sizes
-        self.limit, self.seed, self.variants = int(dropout * (1 << 32)), seed, variants
+        self.seed = seed
+        self.gap = -math.inf if dropout <= 0 else 0.0 if dropout >= 1 else 1 / math.log1p(-dropout)
 
-    def segment(self, word: str, key: int) -> list[int]:
-        """Ids of a word whose spaces are U+2581.  ``key`` seeds the skips."""
+    def segment(self, word: str, skips: Iterator[int]) -> list[int]:
+        """Ids of a word whose spaces are U+2581.  ``skips`` are the numbers of the candidates to skip, in order, from 0."""
         parts, n, order = list(word), len(word), self.order
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda = [(order[p], i, p) for i, p in enumerate(map(str.__add__, word, word[1:])) if p in order]
         heapify(agenda)
+        number, skip = -1, next(skips, math.inf)
         while agenda:
             rank, i, piece = heappop(agenda)
             j = after[i]
             if not parts[i] or j >= n or parts[i] + parts[j] != piece:
                 continue
-            mixed = ((key ^ (rank << 24) ^ i) * 0x9E3779B97F4A7C15) & _WORD
-            if ((mixed ^ (mixed >> 29)) * 0xBF58476D1CE4E5B9 & _WORD) >> 32 < self.limit:
+            number += 1
+            if number == skip:
+                skip = next(skips, math.inf)
                 continue
             parts[i], parts[j] = piece, ""
             k = after[i] = after[j]
@@ -75,19 +81,46 @@ class DropoutEncoder(PieceMemo):
                 out.extend(self.bytes[b] for b in p.encode())
         return out
 
-    def _learn(self, keys: np.ndarray, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    def _skips(self, draw: int, size: int) -> Iterator[int]:
+        """Candidates to skip: of a short word the bits of ``draw``, of a longer one a random series from it."""
+        if size <= SHORT_WORD:
+            yield from (k for k in range(draw.bit_length()) if draw >> k & 1)
+            return
+        rng, number = random.Random(draw), -1
+        while self.gap > -math.inf:
+            number += 1 + math.floor(math.log(1 - rng.random()) * self.gap)
+            yield number
+
+    def _learn(self, ranges: np.ndarray, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         found = []
-        for key, piece in zip(keys.tolist(), pieces):
+        for draw, piece in zip(self.draws[ranges].tolist(), pieces):
             literal = piece.decode().split(SPACE)  # a U+2581 of the text itself is written as bytes
-            ids = self.segment(literal[0].replace(" ", SPACE), key)
+            ids = self.segment(literal[0].replace(" ", SPACE), self._skips(draw, len(piece)))
             for rest in literal[1:]:
-                ids += [self.bytes[b] for b in SPACE.encode()] + self.segment(rest.replace(" ", SPACE), key)
+                ids += [self.bytes[b] for b in SPACE.encode()] + self.segment(rest.replace(" ", SPACE), self._skips(draw, len(piece)))
             found.append(ids)
         lengths = np.array([len(ids) for ids in found])
         return np.cumsum(lengths) - lengths, lengths, [np.array([i for ids in found for i in ids], np.uint32)]
 
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and where each text's start (one more than texts)."""
+    def _draw(self, occurrences: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Each occurrence's skips as bits, by random gaps between them; of longer words the occurrence itself.
+
+        A word of n symbols merges at most n - 1 times, so it has no candidate with n - 1 or more unskipped ones before it.
+        """
+        draws = np.where(sizes > SHORT_WORD, occurrences, np.uint64(0))
+        at = np.flatnonzero(sizes <= SHORT_WORD)
+        merges, state, taken, count = sizes[at] - 1, occurrences[at], np.zeros(len(at)), 0
+        while len(at):
+            state = tb.mix(state + np.uint64(0x9E3779B97F4A7C15))
+            taken = taken + np.floor(np.log(((state >> np.uint64(12)).astype(float) + 0.5) / (1 << 52)) * self.gap)
+            more = (taken < merges) & (taken + count < 64)
+            at, merges, state, taken = at[more], merges[more], state[more], taken[more]
+            draws[at] |= np.uint64(1) << (taken + count).astype(np.uint64)
+            count += 1
+        return draws
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and where each text's start (one more than texts).  ``rows`` has a hash of each text's document and copy."""
         full = np.diff(offsets) > 0
         data = np.insert(data, offsets[:-1][full], 32)
         offsets = offsets + np.concatenate([[0], np.cumsum(full)])
@@ -97,10 +130,10 @@ class DropoutEncoder(PieceMemo):
         starts = np.flatnonzero(begins)
         first = np.searchsorted(starts, offsets)
         place = np.arange(len(starts)) - np.repeat(first[:-1], np.diff(first))
-        text = tb.hash_ranges(data, offsets[:-1], offsets[1:])
-        variant = tb.mix(np.repeat(text, np.diff(first)) + place.astype(np.uint64)) % np.uint64(self.variants)
+        text = tb.mix(tb.hash_ranges(data, offsets[:-1], offsets[1:]) + tb.mix(rows + tb.mix(np.array([self.seed], np.int64).view(np.uint64))))
         ends = np.append(starts[1:], len(data))
-        keys = tb.mix(tb.hash_ranges(data, starts, ends) + tb.mix(variant + np.uint64(self.variants * self.seed + 1)))
+        self.draws = self._draw(tb.mix(np.repeat(text, np.diff(first)) + place.astype(np.uint64)), ends - starts)
+        keys = tb.mix(tb.hash_ranges(data, starts, ends) + tb.mix(self.draws))
         return self.gather(self.entries(data, starts, ends, keys), first)
 
     def decode(self, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,32 +168,34 @@ def _replace(df: DataFrame, column: str, kind: T.DataType, values) -> DataFrame:
     return df.mapInArrow(run, T.StructType([*(T.StructField(c, df.schema[c].dataType) for c in kept), T.StructField(column, kind)]))
 
 
-def encode_pieces(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0, variants: int = VARIANTS) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """``docs`` with ``ids``: each whole text's piece ids as little-endian 32-bit integers, replacing a column of that name.
 
-    ``model`` is the path of a BPE .model file that all executors can read.  Every word gets one of
-    ``variants`` segmentations by its text and place, so equal texts encode alike; another ``seed`` gives others.  Null
-    and empty texts have no ids.
+    ``model`` is the path of a BPE .model file that all executors can read.  Every occurrence of a word draws its
+    own skips by text, place, ``doc_id`` and, where ``docs`` has it, the number of the ``copy``; another ``seed`` gives others.
+    Null and empty texts have no ids.
     """
     def ids(batch: pa.RecordBatch) -> pa.Array:
-        encoder = _load(model, dropout, seed, variants)
+        encoder = _load(model, dropout, seed)
         data, offsets = tb.flat(batch["text"])
+        rows = batch["ids"].to_numpy().view(np.uint64)
         parts, ends = [], [np.zeros(1, np.int64)]
         for a, b in tb.slices(offsets, 1 << 20):
-            found, first = encoder.encode(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+            found, first = encoder.encode(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], rows[a:b])
             parts.append(found.astype("<u4"))
             ends.append(first[1:] + ends[-1][-1])
         where, flat = np.concatenate(ends) * 4, np.concatenate(parts) if parts else np.zeros(0, "<u4")
         return pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(where), pa.py_buffer(flat)]).cast(pa.binary())
 
-    return _replace(docs, "ids", T.BinaryType(), ids)
+    row = F.xxhash64(*(c for c in ("doc_id", "copy") if c in docs.columns))
+    return _replace(docs.withColumn("ids", row), "ids", T.BinaryType(), ids)
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     """``encoded`` with ``text`` from its ``ids``, replacing a column of that name.  No ids give an empty text."""
     def text(batch: pa.RecordBatch) -> pa.Array:
         data, offsets = tb.flat(batch["ids"])
-        found, ends = _load(model, 0.0, 0, 1).decode(np.frombuffer(data.tobytes(), "<u4"), offsets // 4)
+        found, ends = _load(model, 0.0, 0).decode(np.frombuffer(data.tobytes(), "<u4"), offsets // 4)
         where = pa.py_buffer(ends.astype(np.int64))
         return pa.Array.from_buffers(pa.large_string(), len(batch), [None, where, pa.py_buffer(np.ascontiguousarray(found))]).cast(pa.string())
 

@@ -122,9 +122,12 @@ def mix_report(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: flo
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, max_copies: int = 2,
-                  seed: int = 17) -> DataFrame:
-    """The mixed documents: every row as often as the mix takes it, with the columns of ``docs``."""
+                  seed: int = 17, number: str | None = None) -> DataFrame:
+    """The mixed documents: every row as often as the mix takes it, with the columns of ``docs``.
+
+    ``number`` names a further column, which tells a document's copies apart: 0 for the first, 1 for the next.
+    """
     _, cuts = plan_mix(docs, weights, share, max_copies, seed)
     return (docs.select(F.struct("*").alias("d")).join(cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")))
             .withColumn("copies", _copies(F.col("d.doc_id"), "c", seed).cast("int")).where("copies > 0")
-            .select("d", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("d.*"))
+            .select("d", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")).select("d.*", *([F.col("copy").alias(number)] if number else [])))

@@ -68,8 +68,8 @@ class PieceMemo:
         self.keys, self.first, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self, keys: np.ndarray, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """Where each piece's ids start, how many there are, and all ids."""
+    def _learn(self, ranges: np.ndarray, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Where each piece's ids start, how many there are, and all ids.  ``ranges`` are the pieces' numbers among those asked for."""
         raise NotImplementedError
 
     def entries(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -80,7 +80,7 @@ class PieceMemo:
         new = ~np.isin(distinct, self.keys, assume_unique=True)
         if new.any():
             raw = data.tobytes()
-            first, lengths, ids = self._learn(distinct[new], [raw[starts[i]:ends[i]] for i in where[new]])
+            first, lengths, ids = self._learn(where[new], [raw[starts[i]:ends[i]] for i in where[new]])
             at = np.searchsorted(self.keys, distinct[new])
             self.keys, self.lengths = np.insert(self.keys, at, distinct[new]), np.insert(self.lengths, at, lengths)
             self.first = np.insert(self.first, at, first + len(self.ids))
@@ -120,7 +120,7 @@ class PieceEncoder(PieceMemo):
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, keys: np.ndarray, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    def _learn(self, ranges: np.ndarray, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """Plain words share a library call: only the first token of each has a space."""
         plain = [i for i, p in enumerate(pieces) if p[:1] == b" " and p.count(b" ") == 1]
         ids, lengths = [], np.zeros(len(pieces), np.int64)

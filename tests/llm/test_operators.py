@@ -3,7 +3,7 @@
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -156,6 +156,8 @@ def test_mix_comes_near_targets(docs):
     copies = mixing.mix_documents(docs)
     assert copies.columns == docs.columns
     assert sum(len(WORD.findall(r.text or "")) for r in copies.collect()) == rows["taken"].sum()
+    numbered = mixing.mix_documents(docs, number="copy")
+    assert numbered.select("doc_id", "copy").distinct().count() == numbered.count() == copies.count() > numbered.where("copy = 0").count()
 
 
 def test_token_files_and_counts_match_the_library(spark, docs, texts):
@@ -196,6 +198,26 @@ def test_merge_dropout_varies_and_decodes(docs, texts):
     assert all(np.frombuffer(ids[0][i], "<u4").tolist() == library.encode(t) for i, t in texts.items())
 
 
+def test_merge_dropout_draws_for_every_occurrence(spark):
+    """One word often, short and long, in documents and copies with equal texts: segmentations follow the skips' odds."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = tokenizer("piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=model)
+    for word in ("information", "internationalisation-of-information"):
+        text = " ".join([word] * 400)
+        docs = spark.createDataFrame([(i, text, c) for i in range(5) for c in range(2)], "doc_id long, text string, copy int")
+        encoded = merge_dropout.encode_pieces(docs, model, 0.1)
+        assert len({bytes(r.ids) for r in encoded.collect()}) == 10
+        assert encoded.select("doc_id", "copy", "ids").exceptAll(merge_dropout.encode_pieces(docs.repartition(3), model, 0.1).select("doc_id", "copy", "ids")).isEmpty()
+        pieces = [library.id_to_piece(np.frombuffer(r.ids, "<u4").tolist()) for r in encoded.collect()]
+        sampled = [library.encode(text, out_type=str, enable_sampling=True, alpha=0.1, nbest_size=-1) for _ in range(10)]
+        found, expected = ([w.strip() for p in x for w in " ".join(p).split("▁")[1:]] for x in (pieces, sampled))
+        assert len(set(found)) > 20
+        ours, theirs = (Counter(len(w.split()) for w in x) for x in (found, expected))
+        assert sum(abs(ours[n] - theirs[n]) for n in ours | theirs) < 0.15 * len(found)
+
+
 def test_quality_tells_shouted_texts(spark):
     rng = random.Random(2)
     rows = []
