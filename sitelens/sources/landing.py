@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from sitelens.functions.text import contains_any
 
 SUPPORTED = {".csv": "csv", ".json": "json", ".geojson": "geojson"}
+_LONG_STRINGS = {"maxStringLen": str(2 ** 31 - 1)}
+_JSON_LITERAL = r"^(-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?|true|false)\z"
 _CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
@@ -93,10 +95,22 @@ def decode_csv_files(files: DataFrame) -> DataFrame:
                 csv_fields(F.col("_line")).alias("fields"))
 
 
+def is_json(text: Column) -> Column:
+    """Whether the text is one complete JSON value, of any size.
+
+    The parser doesn't look beyond the value it reads, so the text is read inside two different brackets: what
+    closes one too early, or adds a second value, is an error in the other.
+    """
+    options = _LONG_STRINGS | {"columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    broken = [F.from_json(F.concat(F.lit(before), text, F.lit(after)), "broken STRING", options)["broken"]
+              for before, after in (('{"v":', "}"), ('{"v":[', "]}"))]
+    return broken[0].isNull() & broken[1].isNull()
+
+
 def parsed_feature_collection(text: Column) -> Column:
     """The FeatureCollection's features as raw JSON texts, or null when the file is not a complete one."""
-    doc = F.from_json(text, "type STRING, features ARRAY<STRING>")
-    complete = F.try_parse_json(text).isNotNull() & (doc["type"] == "FeatureCollection") & doc["features"].isNotNull()
+    doc = F.from_json(text, "type STRING, features ARRAY<STRING>", _LONG_STRINGS)
+    complete = is_json(text) & (doc["type"] == "FeatureCollection") & doc["features"].isNotNull()
     return F.when(complete, doc["features"])
 
 
@@ -133,16 +147,25 @@ def flatten_features(features: DataFrame, properties=("businessname", "businesst
 def json_elements(text: Column) -> Column:
     """Compact JSON texts of the top-level list's elements, or of the whole value; null if it does not parse.
 
-    Objects and lists keep their key order; scalars are written from a variant.
+    Objects and lists keep their key order.  Scalars are written from a variant; where a list also holds a value
+    too large for one, scalars are told apart by their text, so a string like "1" there becomes a number.
     """
     is_list = F.ltrim(text).startswith("[")
     wrapped = F.when(is_list, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    raw = F.from_json(wrapped, "ARRAY<STRING>")
-    var = F.from_json(wrapped, "ARRAY<VARIANT>")
-    nested = F.arrays_zip(raw.alias("r"), var.alias("v"))
-    out = F.transform(nested, lambda e: F.when(
-        F.ltrim(e["r"]).startswith("{") | F.ltrim(e["r"]).startswith("["), e["r"]).otherwise(F.to_json(e["v"])))
-    return F.when(F.try_parse_json(text).isNotNull(), out)
+    raw = F.from_json(wrapped, "ARRAY<STRING>", _LONG_STRINGS)
+    var = F.from_json(wrapped, "ARRAY<VARIANT>", _LONG_STRINGS)
+
+    def nested(e: Column) -> Column:
+        return F.coalesce(F.ltrim(e).startswith("{") | F.ltrim(e).startswith("["), F.lit(False))
+
+    def scalar(e: Column) -> Column:
+        quoted = F.to_json(F.array(e))
+        return F.when(e.isNull(), "null").when(e.rlike(_JSON_LITERAL), e).otherwise(F.substring(quoted, F.lit(2), F.length(quoted) - 2))
+
+    out = F.when(F.forall(raw, nested), raw).otherwise(F.coalesce(
+        F.transform(F.arrays_zip(raw.alias("r"), var.alias("v")), lambda e: F.when(nested(e["r"]), e["r"]).otherwise(F.to_json(e["v"]))),
+        F.transform(raw, lambda e: F.when(nested(e), e).otherwise(scalar(e)))))
+    return F.when(is_json(text), out)
 
 
 def json_records(files: DataFrame, suffix: str | None = ".json") -> DataFrame:
@@ -154,7 +177,7 @@ def json_records(files: DataFrame, suffix: str | None = ".json") -> DataFrame:
 
 def json_failures(files: DataFrame) -> DataFrame:
     js = with_decoded_text(files.where(F.lower(F.col("path")).endswith(".json")))
-    return js.where(json_elements(F.col("text")).isNull()).select(
+    return js.where(~is_json(F.col("text"))).select(
         "path", F.lit("not valid JSON").alias("error"))
 
 

@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from sitelens.plans import sources as P
 from sitelens.sources import landing as LD
@@ -117,3 +118,29 @@ def test_validate_and_ingest(spark, data_root):
     assert r["run_meta"]["rows_written"] == 1
     assert r["neighbourhoods"]["rows_written"] == v["neighbourhoods"]["row_count"]
     assert r["business_licences"]["rows_written"] <= v["business_licences"]["row_count"]
+
+
+def test_json_validity(spark):
+    # Made-up texts, most of them deliberately broken.
+    good = ['{"a": 1}', " [1, 2] ", "2.5", '"x"', "null", "[]", '{"a": {"b": [1, {}]}}', '{"a": 1, "a": 2}']
+    bad = ["", " ", '{"a": 1', '{"a": 1}}', "[1]]", "1, 2", '1, "w": 2', "1]}", "1}", '{"a": 1} {"b": 2}', '"x', "{'a': 1}", "NaN", "[1,]", "x"]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "text STRING").select("text", LD.is_json(F.col("text")).alias("ok")).collect()
+    assert {r["text"] for r in rows if r["ok"]} == set(good)
+
+
+def test_large_json_files_keep_their_rows(spark, tmp_path):
+    """Valid files of 150 MB: a feature collection, a list of records, one object, and a list with a scalar beside a large value."""
+    filler, n = "x" * 1_000_000, 150
+    feature = json.dumps({"type": "Feature", "geometry": None, "properties": {"note": filler}})
+    record = json.dumps({"note": filler})
+    (tmp_path / "a.geojson").write_text('{"type": "FeatureCollection", "features": [' + ",".join([feature] * n) + "]}")
+    (tmp_path / "list.json").write_text("[" + ",".join([record] * n) + "]")
+    (tmp_path / "object.json").write_text('{"rows": [' + ",".join([record] * n) + "]}")
+    (tmp_path / "mixed.json").write_text('["s", 1, null, [' + ",".join([record] * n) + "]]")
+    files = LD.read_landing_folder(spark, str(tmp_path)).withColumn("path", LD.file_name(F.col("path")))
+    assert LD.geojson_features(files).count() == n
+    counts = {r["path"]: r["count"] for r in LD.json_records(files).groupBy("path").count().collect()}
+    assert counts == {"list.json": n, "object.json": 1, "mixed.json": 4}
+    assert LD.geojson_failures(files).isEmpty() and LD.json_failures(files).isEmpty()
+    small = LD.json_records(files.where("path = 'mixed.json'")).where("record_no < 4").orderBy("record_no")
+    assert [r["record"] for r in small.collect()] == ['"s"', "1", "null"]
