@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm import (lines, merge_dropout, mixing, near_duplicates, pivot_search, quality,
+from sitelens.llm import (divergence, fill_in_middle, lines, main_text, merge_dropout, mixing, near_duplicates, pivot_search, quality,
                           repeated_passages, token_counts, token_files, vantage_trees)
 from sitelens.session import run_folder
 
@@ -92,3 +92,22 @@ def run_tree_search(spark: SparkSession, base: str) -> DataFrame:
 def run_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """Passages of 50 or more words that stand in more than one document."""
     return repeated_passages.repeated_passages(_documents(spark, base))
+
+
+def run_main_text(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_text.extract_main_text(spark.read.parquet(f"{base}/pages.parquet").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def run_fill_in_middle(spark: SparkSession, base: str) -> DataFrame:
+    """How every document is cut to fill in its middle, with checksums of the rearranged text and of the text restored from it."""
+    cut = fill_in_middle.fill_in_middle(_documents(spark, base).select("doc_id", "text"))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def run_source_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """How far each source's words are from those of the other sources in its language, and which words stand out."""
+    return divergence.source_divergence(_documents(spark, base))

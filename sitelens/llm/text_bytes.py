@@ -89,9 +89,9 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(out + lengths.astype(np.uint64) * _STEP)
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all runs without ASCII white space, and each text's first word (one more than texts)."""
-    ink = ~SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all runs without bytes in ``gaps`` (ASCII white space), and each text's first word (one more than texts)."""
+    ink = ~gaps[data]
     before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
     before[1:], after[:-1] = ink[:-1], ink[1:]
     cut = offsets[1:-1]
