@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.llm import text_bytes as tb
-from sitelens.llm.tables import written
+from sitelens.llm.tables import broadcast_if_small, written
 
 SCALE = 1_000_000_000
 SHARD_ROWS = 200_000
@@ -111,14 +111,15 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top: int = 200) -> Dat
     """
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
     kept = written(_kept_terms(docs, min_docs), "kept-terms")
-    langs = kept.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count_if("first").alias("terms"), F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
+    langs = broadcast_if_small(written(kept.groupBy("lang").agg(
+        F.sum("n").alias("lang_total"), F.count_if("first").alias("terms"), F.ceil(F.count("*") / SHARD_ROWS).alias("shards")), "lang-totals"))
     groups = (docs.select("lang", "source").distinct().join(kept.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
               .join(langs, "lang", "left").na.fill(0, ["total", "lang_total", "terms"]).na.fill(1, ["shards"]))
-    groups = written(groups, "source-totals")
+    groups = broadcast_if_small(written(groups, "source-totals"))
 
     shard = F.pmod(F.xxhash64("term"), F.col("shards")).alias("shard")
     by_count = Window.partitionBy("lang", "shard").orderBy("lang_n", "term")
-    rows = (kept.join(langs.select("lang", "shards"), "lang").select("lang", shard, "source", "term", "lang_n", "n")
+    rows = (kept.join(langs.select("lang", "shards"), "lang").select("lang", shard, "source", "term", "lang_n", "n").repartition("lang", "shard")
             .select("lang", "shard", "source", "n", F.dense_rank().over(by_count).alias("number")))
     every = groups.select("lang", "source", "total", "terms", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)).alias("shard"))
     pairs = (rows.groupBy("lang", "shard").cogroup(every.groupBy("lang", "shard"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sitelens.session import run_folder
 
@@ -12,3 +13,8 @@ def written(df: DataFrame, job: str) -> DataFrame:
     path = f"{run_folder(df.sparkSession, job)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(table: DataFrame, rows: int = 100_000) -> DataFrame:
+    """A written ``table``, marked for broadcast if it has at most ``rows`` rows, so that what joins it isn't shuffled by its keys."""
+    return F.broadcast(table) if table.count() <= rows else table
