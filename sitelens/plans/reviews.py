@@ -1,14 +1,22 @@
-"""Review jobs: lexicon labels, per-place rollups, delays, language mix and top places."""
+"""Review jobs: lexicon labels, the trained classifier, per-place rollups, delays, language mix, top places and the score backtest."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.functions.text import REVIEW_NEGATIVE, REVIEW_POSITIVE
+from sitelens.ml import review_classifier as RC
+from sitelens.ml.classify import classify_texts
 from sitelens.operators import reviews as R
 from sitelens.operators import stats
-from sitelens.sources.tables import read_table
+from sitelens.operators.backtest import score_backtest
+from sitelens.plans.catalog import published
+from sitelens.session import run_folder
+from sitelens.sources.tables import materialize, read_table
 
 
 def _reviews(spark, base):
@@ -74,6 +82,46 @@ def run_review_rating_trend(spark: SparkSession, base: str) -> DataFrame:
     return R.rating_trend(_reviews(spark, base))
 
 
+def train_review_classifier(spark: SparkSession, base: str) -> Row:
+    """Train the review classifier once per session and input; returns its ``folder`` and whether it was ``fitted``.
+
+    The folder holds the ``model`` (absent when no review is rated), ``held_out`` with its predictions for the reviews
+    kept from training, and ``accuracy`` per language beside that of the word lists.
+    """
+    def build() -> DataFrame:
+        folder = run_folder(spark, "review_classifier")
+        rated = materialize(RC.rated_reviews(_reviews(spark, base)), f"{folder}/rated")
+        model = RC.fit_review_classifier(rated)
+        if model:
+            model.write().save(f"{folder}/model")
+        found = materialize(RC.held_out_predictions(rated, model), f"{folder}/held_out")
+        RC.accuracy_by_language(found).coalesce(1).write.json(f"{folder}/accuracy")
+        return spark.createDataFrame([(folder, model is not None)], "folder STRING, fitted BOOLEAN")
+
+    return published(spark, "trained_review_classifier", base, ("review_texts",), build).first()
+
+
+def run_train_review_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """The classifier's label for every held-out review beside the stars' and the word lists' ones."""
+    folder = train_review_classifier(spark, base)["folder"]
+    return spark.read.parquet(f"{folder}/held_out").drop("lang")
+
+
+def run_classify_review_text(spark: SparkSession, base: str, loader=None,
+                             labels=("Negative", "Neutral", "Positive")) -> DataFrame:
+    """Label all review texts with the trained classifier, or with the caller's own model if ``loader`` gives one."""
+    if loader is not None:
+        return classify_texts(_reviews(spark, base), loader, labels)
+    trained = train_review_classifier(spark, base)
+    model = PipelineModel.load(f"{trained['folder']}/model") if trained["fitted"] else None
+    return RC.with_model_sentiment(_reviews(spark, base).select("review_id", "place_key", "text"), model).drop("text")
+
+
+def run_success_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Success scores at the starts of 2023 and 2024 against the reviews of the years that followed."""
+    return score_backtest(_feed(spark, base), _reviews(spark, base), (dt.date(2023, 1, 1), dt.date(2024, 1, 1)))
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL over the raw tables.
 
@@ -207,9 +255,22 @@ SELECT place_key, month, reviews, rating_sum / nullif(rated, 0) AS avg_rating, r
 FROM w
 """
 
-
-def run_classify_review_text(spark: SparkSession, base: str, loader=None,
-                             labels=("Negative", "Neutral", "Positive")) -> DataFrame:
-    """Label review texts with a sentiment model when one is supplied, else with the word lists."""
-    from sitelens.ml.classify import classify_texts
-    return classify_texts(_reviews(spark, base), loader, labels)
+SCORE_BACKTEST_SQL = r"""
+WITH days AS (SELECT unnest([DATE '2023-01-01', DATE '2024-01-01']) AS test_date),
+parsed AS (SELECT place_key, scraped_at AT TIME ZONE 'UTC' AS at_,
+    CASE WHEN regexp_matches(totalScore, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN CAST(totalScore AS DOUBLE) END AS stars,
+    CASE WHEN regexp_matches(reviewsCount, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN CAST(trunc(CAST(reviewsCount AS DOUBLE)) AS BIGINT) END AS n
+  FROM review_feed),
+latest AS (SELECT DISTINCT ON (test_date, place_key) test_date, place_key, stars, n, ln(1 + greatest(n, 1)) AS lv
+  FROM days JOIN parsed ON at_ < test_date WHERE stars > 0 AND stars <= 5 AND n >= 0
+  ORDER BY test_date, place_key, at_ DESC, stars DESC, n DESC),
+span AS (SELECT test_date, min(lv) AS lo, max(lv) AS hi FROM latest GROUP BY 1),
+scored AS (SELECT test_date, place_key,
+    0.4 * (stars - 1) / 4 + 0.4 * CASE WHEN hi = lo THEN 0.5 ELSE (lv - lo) / (hi - lo) END + 0.1 AS score FROM latest JOIN span USING (test_date)),
+later AS (SELECT test_date, place_key, count(*) AS n, sum(rating) AS total, count(rating) AS rated
+  FROM days JOIN (SELECT DISTINCT ON (review_id) * FROM review_texts) r
+    ON published_at AT TIME ZONE 'UTC' >= test_date AND published_at AT TIME ZONE 'UTC' < test_date + INTERVAL 1 YEAR GROUP BY ALL)
+SELECT test_date, CASE WHEN score <= 0.3 THEN 'Low' WHEN score <= 0.6 THEN 'Medium' ELSE 'High' END AS band, count(*) AS places,
+       avg(score) AS avg_score, avg(coalesce(n, 0)) AS avg_later_reviews, sum(total) / nullif(sum(rated), 0) AS avg_later_rating
+FROM scored LEFT JOIN later USING (test_date, place_key) GROUP BY 1, 2
+"""
