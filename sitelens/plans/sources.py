@@ -57,8 +57,14 @@ def run_ingest_sources(spark: SparkSession, base: str) -> DataFrame:
     return LD.ingest_sources(spark, read_table(spark, base, "source_specs"), _files(spark, base), out)
 
 
+def run_reconcile_ingest_outputs(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest all sources, read every output back and compare it with what its source's rules keep."""
+    specs, files, out = read_table(spark, base, "source_specs"), _files(spark, base), run_folder(spark, "ingest")
+    return LD.reconcile_outputs(spark, specs, files, LD.ingest_sources(spark, specs, files, out), out)
+
+
 SOURCE_FILES_SQL = r"""
-SELECT regexp_extract(path, '([^/]*)$', 1) AS file_name, octet_length(content) / 1048576.0 AS size_mib,
-       regexp_extract(regexp_extract(path, '([^/]*)$', 1), '(\.[^.]*)$', 1) AS extension, path
+SELECT regexp_replace(path, '^raw/', '') AS file_name, octet_length(content) / 1048576.0 AS size_mib,
+       regexp_extract(regexp_replace(path, '^raw/', ''), '(\.[^.]*)$', 1) AS extension, path
 FROM raw_files
 """

@@ -28,12 +28,12 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
 def read_csv_any_encoding(spark: SparkSession, path: str, staging: str) -> DataFrame:
     """CSV files decoded as UTF-8 when valid, else ISO-8859-1, then read with inferred types.
 
-    Each file is decoded on its own (one row per file), written as UTF-8 text to
-    ``staging`` and read back with the CSV reader.
+    Each file is decoded on its own (one row per file), written as UTF-8 text to a file
+    of its own in ``staging``, since each has a header, and read back with the CSV reader.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    LD.with_decoded_text(files).select("text").write.mode("overwrite").text(staging)
-    return read_csv(spark, staging)
+    LD.with_decoded_text(files).select("text").write.mode("overwrite").option("maxRecordsPerFile", 1).text(staging)
+    return read_csv(spark, staging, multiline=True)
 
 
 def null_tokens_to_null(df: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:

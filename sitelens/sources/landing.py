@@ -9,14 +9,22 @@ reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from sitelens.functions.text import contains_any
+from sitelens.sources.sinks import write_collection
 
 SUPPORTED = {".csv": "csv", ".json": "json", ".geojson": "geojson"}
 _LONG_STRINGS = {"maxStringLen": str(2 ** 31 - 1)}
-_JSON_LITERAL = r"^(-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?|true|false)\z"
+# CSV as ingest writes it and reads it back: quoted line breaks, outer white space and microseconds stay.
+_CSV = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+        "encoding": "UTF-8", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
@@ -40,8 +48,10 @@ def extension(name: Column) -> Column:
     return F.regexp_extract(name, r"(\.[^.]*)$", 1)
 
 
-def list_source_files(files: DataFrame) -> DataFrame:
-    name = file_name(F.col("path"))
+def list_source_files(files: DataFrame, prefix: str = "raw/") -> DataFrame:
+    """Each file's name below ``prefix``, with its folders, its size and extension; elsewhere the last path segment."""
+    path = F.col("path")
+    name = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 2 ** 31 - 1)).otherwise(file_name(path))
     return files.select(name.alias("file_name"),
                         (F.octet_length("content") / F.lit(1048576.0)).alias("size_mib"),
                         extension(name).alias("extension"), "path")
@@ -144,28 +154,39 @@ def flatten_features(features: DataFrame, properties=("businessname", "businesst
         F.when(is_point, F.get(g["coordinates"], 0)).alias("longitude"))
 
 
+@F.pandas_udf(ArrayType(StringType()))
+def _scalar_tokens(lists: pd.Series) -> pd.Series:
+    """For each element of a JSON list its own text if it is a scalar, else null."""
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str)
+
+    def tokens(text: str | None) -> list[str | None] | None:
+        if text is None:
+            return None
+        found, at = [], text.index("[") + 1
+        while True:
+            while text[at] in " \t\r\n,":
+                at += 1
+            if text[at] == "]":
+                return found
+            value, end = decoder.raw_decode(text, at)
+            found.append(None if isinstance(value, (dict, list)) else text[at:end])
+            at = end
+
+    return lists.map(tokens)
+
+
 def json_elements(text: Column) -> Column:
     """Compact JSON texts of the top-level list's elements, or of the whole value; null if it does not parse.
 
-    Objects and lists keep their key order.  Scalars are written from a variant; where a list also holds a value
-    too large for one, scalars are told apart by their text, so a string like "1" there becomes a number.
+    Objects and lists keep their key order, scalars their own text.
     """
     is_list = F.ltrim(text).startswith("[")
-    wrapped = F.when(is_list, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.when(is_json(text), F.when(is_list, text).otherwise(F.concat(F.lit("["), text, F.lit("]"))))
     raw = F.from_json(wrapped, "ARRAY<STRING>", _LONG_STRINGS)
-    var = F.from_json(wrapped, "ARRAY<VARIANT>", _LONG_STRINGS)
-
-    def nested(e: Column) -> Column:
-        return F.coalesce(F.ltrim(e).startswith("{") | F.ltrim(e).startswith("["), F.lit(False))
-
-    def scalar(e: Column) -> Column:
-        quoted = F.to_json(F.array(e))
-        return F.when(e.isNull(), "null").when(e.rlike(_JSON_LITERAL), e).otherwise(F.substring(quoted, F.lit(2), F.length(quoted) - 2))
-
-    out = F.when(F.forall(raw, nested), raw).otherwise(F.coalesce(
-        F.transform(F.arrays_zip(raw.alias("r"), var.alias("v")), lambda e: F.when(nested(e["r"]), e["r"]).otherwise(F.to_json(e["v"]))),
-        F.transform(raw, lambda e: F.when(nested(e), e).otherwise(scalar(e)))))
-    return F.when(is_json(text), out)
+    records = F.from_json(wrapped, "ARRAY<MAP<STRING, STRING>>", _LONG_STRINGS)
+    plain = F.coalesce(F.forall(records, lambda r: r.isNotNull()), F.lit(False))  # a list of objects needs no look at its tokens
+    tokens = _scalar_tokens(F.when(~plain, wrapped))
+    return F.when(plain, raw).otherwise(F.transform(F.arrays_zip(raw.alias("r"), tokens.alias("t")), lambda e: F.coalesce(e["t"], e["r"])))
 
 
 def json_records(files: DataFrame, suffix: str | None = ".json") -> DataFrame:
@@ -241,20 +262,65 @@ def apply_transforms(df: DataFrame, steps) -> DataFrame:
 
 
 def read_csv_source(spark: SparkSession, files: DataFrame, path: str, staging: str) -> DataFrame:
-    """Decode one landing CSV to UTF-8 in ``staging`` and read it with a header and inferred types."""
+    """Decode one landing CSV to UTF-8 in ``staging`` and read it with a header and inferred types.
+
+    A quoted field keeps its line breaks.
+    """
     with_decoded_text(files.where(F.col("path") == path)).select("text").write.mode("overwrite").text(staging)
-    return spark.read.option("header", True).option("inferSchema", True).option("escape", '"') \
-        .option("encoding", "UTF-8").csv(staging)
+    return spark.read.options(header=True, inferSchema=True, escape='"', multiLine=True, encoding="UTF-8").csv(staging)
 
 
-def filtered_features(files: DataFrame, path: str, keywords, columns) -> DataFrame:
-    """Features of one GeoJSON file where any listed property contains any keyword (case-insensitive)."""
-    feats = geojson_features(files.where(F.col("path") == path), None)
-    props = F.from_json("feature", "properties MAP<STRING, STRING>")["properties"]
-    cond = F.lit(False)
+def _mentions(feature: Column, keywords: Sequence[str] | None, columns: Sequence[str] | None) -> Column:
+    """Whether any listed property of a feature contains any keyword (case-insensitive)."""
+    props = F.from_json(feature, "properties MAP<STRING, STRING>")["properties"]
+    found = F.lit(False)
     for c in columns or []:
-        cond = cond | contains_any(props[c], keywords or [])
-    return feats.where(cond)
+        found = found | F.coalesce(contains_any(props[c], keywords or []), F.lit(False))
+    return found
+
+
+def source_records(spark: SparkSession, files: DataFrame, spec: Row, staging: str, prefix: str = "raw/") -> DataFrame:
+    """The records that a source's rules keep: CSV rows, or ``feature`` or ``record`` as JSON text.
+
+    The spec's type decides how the file is read, whatever its suffix.
+    """
+    path = prefix + spec["filename"]
+    if spec["type"] == "csv":
+        return apply_transforms(read_csv_source(spark, files, path, staging), spec["transformations"])
+    own = files.where(F.col("path") == path)
+    if spec["type"] == "geojson":
+        return geojson_features(own, None).where(_mentions(F.col("feature"), spec["filter_keywords"], spec["filter_columns"])).select("feature")
+    return json_records(own, None).select("record")
+
+
+def write_records(records: DataFrame, kind: str, target: str) -> None:
+    """Write records as CSV with a header, as one GeoJSON FeatureCollection, or as JSON lines.
+
+    A collection is one document, so one task writes it; it holds part of one source file, which was one row.
+    """
+    if kind == "csv":
+        if len(records.columns) == 1:  # a null alone on its line would read as a blank line
+            (name, dtype), = records.dtypes
+            value = F.col(f"`{name}`")
+            text = F.date_format(value, _CSV["timestampFormat"]) if dtype == "timestamp" else value.cast("string")
+            records = records.select(F.coalesce(text, F.lit("")).alias(name))
+        records.write.mode("overwrite").options(**_CSV).csv(target)
+    elif kind == "geojson":
+        write_collection(records, target)
+    else:
+        records.write.mode("overwrite").text(target)
+
+
+def read_records(spark: SparkSession, kind: str, target: str, like: DataFrame | None = None) -> DataFrame:
+    """Read what ``write_records`` wrote; CSV columns get the types of ``like``, or stay text."""
+    if kind == "csv":
+        found = spark.read.options(**_CSV).csv(target)
+        if like is not None and found.columns == like.columns:
+            found = spark.read.options(**_CSV).schema(like.schema).csv(target)
+        return found
+    if kind == "geojson":
+        return geojson_features(read_landing_folder(spark, target), None).select("feature")
+    return spark.read.text(target).withColumnRenamed("value", "record")
 
 
 def ingest_sources(spark: SparkSession, specs: DataFrame, files: DataFrame, out: str,
@@ -262,7 +328,7 @@ def ingest_sources(spark: SparkSession, specs: DataFrame, files: DataFrame, out:
     """Validate every source, then read, filter, transform and write each readable one.
 
     Outputs go to ``<out>/<output_name>``: CSV sources as CSV with a header,
-    GeoJSON sources as line-delimited features, JSON sources as JSON lines.  A
+    GeoJSON sources as a FeatureCollection, JSON sources as JSON lines.  A
     failing source is reported and does not stop the others.  A run manifest
     (run time, validation, specs and successful outputs) is written to
     ``<out>/_manifest``.
@@ -272,25 +338,13 @@ def ingest_sources(spark: SparkSession, specs: DataFrame, files: DataFrame, out:
     report = []
     for spec in specs.collect():
         v = checked[spec["name"]]
-        path = prefix + spec["filename"]
         target = f"{out}/{spec['output_name']}"
         if not v["readable"]:
             report.append((spec["name"], spec["output_name"], False, None, v["error"]))
             continue
         try:
-            if spec["type"] == "csv":
-                df = apply_transforms(read_csv_source(spark, files, path, f"{out}/_staging/{spec['name']}"),
-                                      spec["transformations"])
-                df.write.mode("overwrite").option("header", True).option("escape", '"').csv(target)
-                written = spark.read.option("header", True).option("escape", '"').csv(target).count()
-            elif spec["type"] == "geojson":
-                feats = filtered_features(files, path, spec["filter_keywords"], spec["filter_columns"])
-                feats.select("feature").write.mode("overwrite").text(target)
-                written = spark.read.text(target).count()
-            else:
-                json_records(files.where(F.col("path") == path), None).select("record").write.mode("overwrite").text(target)
-                written = spark.read.text(target).count()
-            report.append((spec["name"], spec["output_name"], True, written, None))
+            write_records(source_records(spark, files, spec, f"{out}/_staging/{spec['name']}", prefix), spec["type"], target)
+            report.append((spec["name"], spec["output_name"], True, read_records(spark, spec["type"], target).count(), None))
         except Exception as exc:  # a failing source is reported, the others go on
             report.append((spec["name"], spec["output_name"], False, None, f"{type(exc).__name__}: {exc}"))
     result = spark.createDataFrame(report, "name STRING, output_name STRING, succeeded BOOLEAN, "
@@ -301,3 +355,33 @@ def ingest_sources(spark: SparkSession, specs: DataFrame, files: DataFrame, out:
                                F.struct("s.*").alias("spec"), "written_output", "rows_written")
     manifest.coalesce(1).write.mode("overwrite").json(f"{out}/_manifest")
     return result
+
+
+def same_records(left: DataFrame, right: DataFrame) -> bool:
+    """Whether both hold the same rows equally often, with the same column names, whatever their order."""
+    if left.columns != right.columns:
+        return False
+    rows = left.select(F.struct("*").alias("row"), F.lit(1).alias("n")).union(right.select(F.struct("*").alias("row"), F.lit(-1).alias("n")))
+    return rows.groupBy("row").agg(F.sum("n").alias("n")).where("n <> 0").isEmpty()
+
+
+def reconcile_outputs(spark: SparkSession, specs: DataFrame, files: DataFrame, report: DataFrame, out: str,
+                      prefix: str = "raw/") -> DataFrame:
+    """Read back every output that ``ingest_sources`` reported as written to ``out``, and compare it with its source.
+
+    Per source: ``records_kept`` by its rules, ``records_read`` from the output, and ``unchanged`` if both are the same records.  An
+    output that is missing or unreadable has 0 records and counts as changed.
+    """
+    succeeded = {r["name"] for r in report.where("succeeded").collect()}
+    rows = []
+    for spec in specs.collect():
+        if spec["name"] not in succeeded:
+            continue
+        kept = source_records(spark, files, spec, f"{out}/_reconcile/{spec['name']}", prefix)
+        try:
+            found = read_records(spark, spec["type"], f"{out}/{spec['output_name']}", kept)
+            read, unchanged = found.count(), same_records(kept, found)
+        except Exception:  # whatever is wrong with the output is the finding
+            read, unchanged = 0, False
+        rows.append((spec["name"], spec["output_name"], kept.count(), read, unchanged))
+    return spark.createDataFrame(rows, "name STRING, output_name STRING, records_kept BIGINT, records_read BIGINT, unchanged BOOLEAN")

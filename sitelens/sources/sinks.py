@@ -36,10 +36,14 @@ def write_feature_collection(df: DataFrame, path: str, **kw) -> None:
     The features are gathered into one task, so callers pass only results whose
     size is bounded (for example by the number of categories).
     """
-    feats = geojson_features(df, **kw)
-    doc = feats.agg(F.concat(F.lit('{"type": "FeatureCollection", "features": ['),
-                             F.coalesce(F.array_join(F.collect_list("feature"), ", "), F.lit("")),
-                             F.lit("]}")).alias("value"))
+    write_collection(geojson_features(df, **kw), path)
+
+
+def write_collection(features: DataFrame, path: str) -> None:
+    """Features given as JSON text in one column ``feature``, as a single FeatureCollection document."""
+    doc = features.agg(F.concat(F.lit('{"type": "FeatureCollection", "features": ['),
+                                F.coalesce(F.array_join(F.collect_list("feature"), ", "), F.lit("")),
+                                F.lit("]}")).alias("value"))
     doc.coalesce(1).write.mode("overwrite").text(path)
 
 

@@ -24,6 +24,14 @@ def test_latin1_csv_is_decoded(spark, tmp_path):
     assert [tuple(r) for r in df.collect()] == [("café", 1)]
 
 
+def test_every_header_is_dropped(spark, tmp_path):
+    (tmp_path / "src").mkdir()
+    for i in range(6):
+        (tmp_path / "src" / f"{i}.csv").write_bytes(b'name,n\n"two\nlines",1\ncaf\xe9,2\n')
+    df = FS.read_csv_any_encoding(spark, str(tmp_path / "src"), str(tmp_path / "stage"))
+    assert sorted(tuple(r) for r in df.collect()) == [("café", 2)] * 6 + [("two\nlines", 1)] * 6
+
+
 def test_typed_csv(spark, tmp_path):
     (tmp_path / "t.csv").write_text("a,b,c\n1.5,N/A,x\nbad,2,y\n")
     df = FS.read_csv_typed(spark, str(tmp_path / "t.csv"), {"a": "double", "b": "double", "z": "double"})

@@ -93,6 +93,75 @@ def test_geojson_and_json_parsing(spark):
     assert [r["path"] for r in LD.json_failures(files).collect()] == ["raw/broken.json"]
 
 
+def test_names_keep_nested_folders(spark):
+    files = _files(spark, [("raw/a b.csv", b"x"), ("raw/2024/May-1.csv", b"x"), ("file:/data/c.csv", b"x")])
+    assert {r["file_name"] for r in LD.list_source_files(files).collect()} == {"a b.csv", "2024/May-1.csv", "c.csv"}
+    assert {r["name"] for r in LD.suggest_sources(files).collect()} == {"a_b", "2024/may_1", "c"}
+
+
+def test_json_scalars_keep_their_own_text(spark):
+    # Made-up lists; strings that look like other values stay strings, also beside a huge value.
+    tokens = ["1", '"1"', "-0.0", "1e400", "true", '"true"', "null", '"null"', '"{x"', '"[1]"', '"a\\n\\"b"', "12345678901234567890123"]
+    for extra in ([], ['{"a":[1,null]}'], [json.dumps(["x" * 1_000_000] * 20, separators=(",", ":"))]):
+        files = _files(spark, [("raw/a.json", f" [ {' , '.join(tokens + extra)} ]\n".encode()), ("raw/b.json", b' "1" '), ("raw/c.json", b"[]")])
+        found = LD.json_records(files).orderBy("path", "record_no").collect()
+        assert [r["record"] for r in found] == tokens + extra + ['"1"']
+
+
+SPEC = ("name STRING, filename STRING, type STRING, output_name STRING, filter_keywords ARRAY<STRING>, filter_columns ARRAY<STRING>, "
+        "transformations ARRAY<STRUCT<type: STRING, columns: ARRAY<STRING>, mapping: ARRAY<STRUCT<source: STRING, target: STRING>>, query: STRING>>")
+
+
+@pytest.fixture
+def made_up_sources(spark):
+    """Made-up files with quoted line breaks, outer spaces, copies, microseconds and odd suffixes, and their specs."""
+    features = [{"type": "Feature", "geometry": {"type": "Point", "coordinates": [i, 0.5]}, "properties": {"name": f"Bar {i}\n\"x\"", "n": i}} for i in range(3)]
+    features += [features[0], {"type": "Feature", "geometry": None, "properties": {"name": None}}]
+    files = _files(spark, [
+        ("raw/a.txt", b'id,note,at\r\n1,"two\r\nlines, ""quoted""",2024-01-02 03:04:05.123456\r\n1,"two\r\nlines, ""quoted""",2024-01-02 03:04:05.123456\r\n2,  padded  ,\r\n3,caf\xe9,\r\n'),
+        ("raw/b.csv", json.dumps({"type": "FeatureCollection", "features": features}, indent=1).encode()),
+        ("raw/c.json", b'[1, "1", {"a": "x\\ny"}, null]'), ("raw/broken.json", b"[1")])
+    step = ("select_columns", ["at"], None, None)
+    specs = spark.createDataFrame([
+        ("table", "a.txt", "csv", "table", None, None, None), ("one_column", "a.txt", "csv", "one_column", None, None, [step]),
+        ("none", "a.txt", "csv", "none", None, None, [("filter_rows", None, None, "id > 5")]),
+        ("bars", "b.csv", "geojson", "bars", ["bar"], ["name", "absent"], None), ("values", "c.json", "json", "values", None, None, None),
+        ("broken", "broken.json", "json", "broken", None, None, None)], SPEC)
+    return specs, files
+
+
+def test_outputs_reconcile_with_their_sources(spark, tmp_path, made_up_sources):
+    specs, files = made_up_sources
+    out = str(tmp_path)
+    report = LD.ingest_sources(spark, specs, files, out)
+    rows = {r["name"]: (r["records_kept"], r["records_read"], r["unchanged"]) for r in LD.reconcile_outputs(spark, specs, files, report, out).collect()}
+    assert rows == {"table": (4, 4, True), "one_column": (4, 4, True), "none": (0, 0, True), "bars": (4, 4, True), "values": (4, 4, True)}
+    assert {r["name"]: r["rows_written"] for r in report.collect()} == {k: v[1] for k, v in rows.items()} | {"broken": None}
+    document = json.loads("".join(r[0] for r in spark.read.text(f"{out}/bars").collect()))
+    assert document["type"] == "FeatureCollection" and sorted(f["properties"]["n"] for f in document["features"]) == [0, 0, 1, 2]
+
+
+def test_damaged_outputs_are_noticed(spark, tmp_path, made_up_sources):
+    specs, files = made_up_sources
+    out = str(tmp_path)
+    report = LD.ingest_sources(spark, specs, files, out)
+    table = LD.read_records(spark, "csv", f"{out}/table").collect()
+    changed = spark.createDataFrame([table[0], table[2], table[2], table[3]], "id STRING, note STRING, at STRING")  # a copy of another row instead of its own
+    LD.write_records(changed, "csv", f"{out}/table")
+    LD.write_records(spark.createDataFrame([("1",), ('"1"',), ('{"a":"x',), ('y"}',), ("null",)], "record STRING"), "json", f"{out}/values")
+    spark.createDataFrame([("{",)], "value STRING").write.mode("overwrite").text(f"{out}/bars")
+    moved = specs.withColumn("output_name", F.when(F.col("name") == "none", "elsewhere").otherwise(F.col("output_name")))
+    found = LD.reconcile_outputs(spark, moved, files, report, out).collect()
+    assert {r["name"]: (r["records_read"], r["unchanged"]) for r in found} == {
+        "table": (4, False), "one_column": (4, True), "none": (0, False), "bars": (0, False), "values": (5, False)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_all_outputs_reconcile(spark, data_root, scale):
+    rows = P.run_reconcile_ingest_outputs(spark, f"{data_root}/{scale}").collect()
+    assert len(rows) >= 7 and all(r["unchanged"] and r["records_kept"] == r["records_read"] for r in rows)
+
+
 def test_validate_and_ingest(spark, data_root):
     base = f"{data_root}/sf0.001"
     v = {r["name"]: r.asDict() for r in P.run_validate_sources(spark, base).collect()}
