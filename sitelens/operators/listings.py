@@ -64,6 +64,16 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str], payload: lis
     return picked.select(*keys, "_first.*")
 
 
+def resolve_category(df: DataFrame, columns: tuple[str, ...] = ("primary_category", "categories", "cuisine")) -> DataFrame:
+    """``df`` with ``category`` from the first of ``columns`` that it has: the text before the first comma, trimmed.
+
+    Rows without one drop, whatever other columns hold; so do all rows if no column exists.
+    """
+    source = next((F.col(c) for c in columns if c in df.columns), F.lit(None).cast("string"))
+    category = F.regexp_replace(F.substring_index(source, ",", 1), r"^\s+|\s+$", "")
+    return df.withColumn("category", category).where("category <> ''")
+
+
 def valid_ratings(df: DataFrame) -> DataFrame:
     """Keep 0 < stars <= 5 and review_count >= 0; nulls drop."""
     return df.where((F.col("stars") > 0) & (F.col("stars") <= 5) & (F.col("review_count") >= 0))

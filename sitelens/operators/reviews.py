@@ -9,7 +9,7 @@ whole group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.functions.parsing import plain_decimal, utc_date
@@ -192,3 +192,24 @@ def rating_trend(reviews: DataFrame, months: int = 3) -> DataFrame:
                      F.sum("reviews").over(cur).alias("rolling_reviews"),
                      mean(cur).alias("rolling_avg_rating"), mean(prior).alias("prior_avg_rating"))
     return out.withColumn("rating_change", F.col("rolling_avg_rating") - F.col("prior_avg_rating"))
+
+
+def price_level(price: Column) -> Column:
+    """1 to 4 for '$' to '$$$$'; null and any other text are 2."""
+    return F.coalesce(*[F.when(price == "$" * n, n) for n in range(1, 5)], F.lit(2))
+
+
+def sentiment_price_features(feed: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per place of the feed: its mean sentiment and confidence with their product and strength, and its price level with flags.
+
+    A place without reviews counts as neutral (0.5, with confidence 0.6).  The price is that of the latest scrape; of several
+    prices scraped at one time the highest text counts.
+    """
+    rollup = sentiment_rollup(lexicon_sentiment(reviews)).select("place_key", "avg_sentiment_score", "avg_sentiment_confidence")
+    latest = feed.groupBy("place_key").agg(F.max(F.struct("scraped_at", "price"))["price"].alias("price"))
+    score, confidence, level = F.col("sentiment_score"), F.col("sentiment_confidence"), F.col("price_level")
+    return latest.join(rollup, "place_key", "left").select(
+        "place_key", F.coalesce("avg_sentiment_score", F.lit(0.5)).alias("sentiment_score"),
+        F.coalesce("avg_sentiment_confidence", F.lit(0.6)).alias("sentiment_confidence"), price_level(F.col("price")).alias("price_level")).select(
+        "place_key", "sentiment_score", "sentiment_confidence", (score * confidence).alias("weighted_sentiment"),
+        (2 * F.abs(score - 0.5)).alias("sentiment_strength"), "price_level", (level <= 1).cast("int").alias("is_budget"), (level >= 3).cast("int").alias("is_expensive"))

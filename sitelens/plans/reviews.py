@@ -14,6 +14,7 @@ from sitelens.ml.classify import classify_texts
 from sitelens.operators import reviews as R
 from sitelens.operators import stats
 from sitelens.operators.backtest import score_backtest
+from sitelens.operators.listings import resolve_category
 from sitelens.plans.catalog import published
 from sitelens.session import run_folder
 from sitelens.sources.tables import materialize, read_table
@@ -117,6 +118,16 @@ def run_classify_review_text(spark: SparkSession, base: str, loader=None,
     return RC.with_model_sentiment(_reviews(spark, base).select("review_id", "place_key", "text"), model).drop("text")
 
 
+def run_sentiment_price_features(spark: SparkSession, base: str) -> DataFrame:
+    """Sentiment and price features of every listed place."""
+    return R.sentiment_price_features(_feed(spark, base), _reviews(spark, base))
+
+
+def run_resolve_category(spark: SparkSession, base: str) -> DataFrame:
+    """The category of every scraped listing, from the first category column that the feed has."""
+    return resolve_category(_feed(spark, base)).select("place_key", "scraped_at", "category")
+
+
 def run_success_backtest(spark: SparkSession, base: str) -> DataFrame:
     """Success scores at the starts of 2023 and 2024 against the reviews of the years that followed."""
     return score_backtest(_feed(spark, base), _reviews(spark, base), (dt.date(2023, 1, 1), dt.date(2024, 1, 1)))
@@ -255,6 +266,18 @@ SELECT place_key, month, reviews, rating_sum / nullif(rated, 0) AS avg_rating, r
 FROM w
 """
 
+SENTIMENT_PRICE_SQL = f"""
+WITH p AS (SELECT place_key, first(price ORDER BY scraped_at DESC, price DESC NULLS LAST) AS price FROM review_feed GROUP BY 1),
+s AS (SELECT place_key, coalesce(avg_sentiment_score, 0.5) AS sentiment_score, coalesce(avg_sentiment_confidence, 0.6) AS sentiment_confidence,
+        CASE price WHEN '$' THEN 1 WHEN '$$$' THEN 3 WHEN '$$$$' THEN 4 ELSE 2 END AS price_level FROM p LEFT JOIN ({SENTIMENT_ROLLUP_SQL}) USING (place_key))
+SELECT *, sentiment_score * sentiment_confidence AS weighted_sentiment, 2 * abs(sentiment_score - 0.5) AS sentiment_strength,
+       CAST(price_level <= 1 AS INTEGER) AS is_budget, CAST(price_level >= 3 AS INTEGER) AS is_expensive FROM s
+"""
+
+LISTING_CATEGORIES_SQL = """
+SELECT place_key, scraped_at, trim(split_part(categories, ',', 1)) AS category FROM review_feed WHERE trim(split_part(categories, ',', 1)) <> ''
+"""
+
 SCORE_BACKTEST_SQL = r"""
 WITH days AS (SELECT unnest([DATE '2023-01-01', DATE '2024-01-01']) AS test_date),
 parsed AS (SELECT place_key, scraped_at AT TIME ZONE 'UTC' AS at_,

@@ -15,6 +15,8 @@ CASES = [
     (P.run_missing_values_report, P.FEED_MISSING_VALUES_SQL),
     (P.run_listing_rating_drift, P.RATING_DRIFT_SQL),
     (P.run_review_rating_trend, P.RATING_TREND_SQL),
+    (P.run_sentiment_price_features, P.SENTIMENT_PRICE_SQL),
+    (P.run_resolve_category, P.LISTING_CATEGORIES_SQL),
 ]
 
 
