@@ -1,11 +1,8 @@
 """Profiling aggregates: quantiles, summaries, histograms, box plots, correlations.
 
-Exact quantiles are computed without buffering a group's values in one task:
-the values are range-partitioned and sorted, each partition reports how many
-values of each group it holds, and a small prefix sum over those block counts
-turns a wanted rank into a (partition, offset) pair.  Only the rows at the
-wanted ranks are then picked out.  Work is one sort, and memory per task is
-bounded by the partition size, however skewed the groups are.
+Exact quantiles come from a rank search in two passes.  Mergeable summaries of bounded size give two values that surely
+enclose each wanted rank; then all values below are counted, and only the few between are sorted.  Both passes combine before the
+shuffle, so no row is shuffled or numbered, however skewed the groups are.
 """
 
 from __future__ import annotations
@@ -16,6 +13,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitelens.session import ensure_checkpoint_dir
+
+BROADCAST_GROUPS = 100_000
+
 
 def _keys_equal(left: Sequence[str], right: Sequence[str]) -> Column:
     cond = F.lit(True)
@@ -24,52 +25,36 @@ def _keys_equal(left: Sequence[str], right: Sequence[str]) -> Column:
     return cond
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
-                    by: Sequence[str] = ()) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float], by: Sequence[str] = (),
+                    accuracy: int = 10_000) -> DataFrame:
     """Quantiles with linear interpolation at position p*(n-1) of the sorted non-null values.
 
-    Returns one row per group of ``by`` (null keys are a group) with ``n`` and
-    one column per entry of ``probs``.
+    Returns one row per group of ``by`` (null keys are a group) with ``n`` and one column per entry of ``probs``.  A summary is off by one in
+    ``accuracy`` ranks at most and the search allows for twice that, so about four in ``accuracy`` values of a large group are sorted.
     """
-    by = list(by)
-    g = [f"_g{i}" for i in range(len(by))]
-    vals = df.select(*[F.col(c).alias(k) for c, k in zip(by, g)], F.col(value).cast("double").alias("_v")) \
-        .where(F.col("_v").isNotNull())
-    ranged = vals.repartitionByRange(*g, "_v").sortWithinPartitions(*g, "_v")
-    indexed = ranged.select(*g, "_v", F.spark_partition_id().alias("_pid"),
-                            F.monotonically_increasing_id().alias("_mid"))
-    # One row per (partition, group): how many values it holds and its first row id.
-    blocks = indexed.groupBy("_pid", *g).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
-    w = Window.partitionBy(*g).orderBy("_pid")
-    blocks = blocks.select(
-        "*",
-        F.coalesce(F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-        F.sum("_cnt").over(Window.partitionBy(*g)).alias("_n"),
-    )
-    probe = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("_q"), F.lit(float(p)).alias("_p")) for name, p in probs.items()]))
-    wanted = blocks.select(*g, "_n").distinct().select(*g, "_n", probe.alias("_w")).select(
-        *g, "_n", F.col("_w._q").alias("_q"), (F.col("_w._p") * (F.col("_n") - 1)).alias("_pos"))
-    wanted = wanted.select("*", F.floor("_pos").cast("bigint").alias("_lo"),
-                           F.ceil("_pos").cast("bigint").alias("_hi"))
-    # Ranks to fetch, located in their partition block.
-    r = [f"_r{i}" for i in range(len(by))]
-    ranks = wanted.select(*[F.col(a).alias(b) for a, b in zip(g, r)],
-                          F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_rank")).distinct()
-    loc = ranks.join(blocks, _keys_equal(r, g) & (F.col("_rank") >= F.col("_before"))
-                     & (F.col("_rank") < F.col("_before") + F.col("_cnt")))
-    loc = loc.select(*r, "_rank", F.col("_pid").alias("_lpid"),
-                     (F.col("_first") + F.col("_rank") - F.col("_before")).alias("_lmid"))
-    picked = indexed.join(loc, (F.col("_pid") == F.col("_lpid")) & (F.col("_mid") == F.col("_lmid"))) \
-        .select(*r, "_rank", "_v")
-    lo = picked.select(*[F.col(a).alias(f"{a}l") for a in r], F.col("_rank").alias("_rl"), F.col("_v").alias("_vlo"))
-    hi = picked.select(*[F.col(a).alias(f"{a}h") for a in r], F.col("_rank").alias("_rh"), F.col("_v").alias("_vhi"))
-    res = wanted.join(lo, _keys_equal(g, [f"{a}l" for a in r]) & (F.col("_lo") == F.col("_rl")))
-    res = res.join(hi, _keys_equal(g, [f"{a}h" for a in r]) & (F.col("_hi") == F.col("_rh")))
-    val = F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))
-    out = res.groupBy(*g).agg(F.first("_n").alias("n"),
-                              *[F.max(F.when(F.col("_q") == name, val)).alias(name) for name in probs])
-    return out.select(*[F.col(k).alias(c) for k, c in zip(g, by)], "n", *probs.keys())
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = [f"_g{i}" for i in range(len(by))]
+    values = df.select(*[F.col(c).alias(k) for c, k in zip(by, keys)], F.col(value).cast("double").alias("_v")).where("_v IS NOT NULL").checkpoint()
+    around = [min(1.0, max(0.0, p + d / accuracy)) for p in probs.values() for d in (-2, 2)]
+    groups = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+                                       F.percentile_approx("_v", around, accuracy).alias("_near")).where("n > 0").checkpoint()
+    whole = F.col("n") <= 10 * accuracy
+    wanted = groups.select(*[F.col(k).alias(f"{k}w") for k in keys], F.inline(F.array(*[F.struct(
+        F.lit(q).alias("_q"), (p * (F.col("n") - 1)).alias("_pos"), F.when(whole, F.col("_min")).otherwise(F.col("_near")[2 * i]).alias("_lo"),
+        F.when(whole, F.col("_max")).otherwise(F.col("_near")[2 * i + 1]).alias("_hi")) for i, (q, p) in enumerate(probs.items())])))
+    if groups.count() <= BROADCAST_GROUPS:
+        wanted = F.broadcast(wanted)
+
+    # Values below the band are one row with a null value, which sorts first.
+    counts = (values.join(wanted, _keys_equal(keys, [f"{k}w" for k in keys]) & (F.col("_v") <= F.col("_hi")))
+              .groupBy(*keys, "_q", "_pos", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    last = F.sum("_c").over(Window.partitionBy(*keys, "_q").orderBy("_v")) - 1
+    low, high = (F.min(F.when(F.col("_last") >= edge("_pos"), F.col("_v"))) for edge in (F.floor, F.ceil))
+    found = counts.withColumn("_last", last).groupBy(*keys, "_q", "_pos").agg(low.alias("_a"), high.alias("_b"))
+    exact = F.when(F.col("_a") == F.col("_b"), F.col("_a")).otherwise(F.col("_a") + (F.col("_pos") - F.floor("_pos")) * (F.col("_b") - F.col("_a")))
+    out = found.groupBy(*keys).agg(*[F.max(F.when(F.col("_q") == q, exact)).alias(q) for q in probs])
+    sizes = groups.select(*[F.col(k).alias(f"{k}n") for k in keys], "n")
+    return out.join(sizes, _keys_equal(keys, [f"{k}n" for k in keys])).select(*[F.col(k).alias(c) for k, c in zip(keys, by)], "n", *probs)
 
 
 def describe(df: DataFrame, value: str) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 import shutil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -226,6 +227,25 @@ def test_grid_cells(spark):
     assert got == [(0, 0, 4, 2)] * 5 + [(19, 19, 0, 0)]
 
 
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_exact_quantiles_of_many_values(spark, reuse):
+    """400,000 values with long tails and ties, a third of them in one group, with and without reused exchanges."""
+    rng = np.random.default_rng(7)
+    v = np.concatenate([rng.pareto(0.3, 150_000), rng.normal(0, 1, 120_000).round(2), np.full(129_990, 5.0), [np.inf] * 10])
+    frame = pd.DataFrame({"g": np.where(np.arange(len(v)) % 3 == 0, None, rng.integers(0, 3, len(v)).astype(str)), "v": v})
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        df = spark.createDataFrame(frame).repartition(5)
+        probs = {"low": 0.0, "q1": 0.25, "median": 0.5, "q99": 0.99}
+        whole = stats.exact_quantiles(df, "v", probs).first()
+        assert whole["n"] == len(v) and [whole[q] for q in probs] == pytest.approx(np.quantile(v, list(probs.values())), rel=1e-12)
+        for r in stats.exact_quantiles(df, "v", probs, by=["g"]).collect():
+            own = frame[frame.g.isna() if r["g"] is None else frame.g == r["g"]].v
+            assert r["n"] == len(own) and [r[q] for q in probs] == pytest.approx(np.quantile(own, list(probs.values())), rel=1e-12)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
 def test_exact_quantiles_match_numpy_under_skew(spark):
     rng = np.random.default_rng(3)
     groups = ["hot"] * 3000 + [f"g{i % 37}" for i in range(1500)] + [None] * 200
