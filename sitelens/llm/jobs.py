@@ -71,11 +71,8 @@ def run_token_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def run_merge_dropout(spark: SparkSession, base: str) -> DataFrame:
     """Pieces of every document with a tenth of merges skipped: their number, checksum, and whether they decode to the text."""
-    model = _tokenizer("piece_bpe_32k.model")
-    docs = _documents(spark, base).select("doc_id", F.coalesce("text", F.lit("")).alias("original"), "text")
-    decoded = merge_dropout.decode_pieces(merge_dropout.encode_pieces(docs, model), model)
-    return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"),
-                          (F.col("text") == F.col("original")).alias("lossless"))
+    encoded = merge_dropout.encode_pieces(_documents(spark, base).select("doc_id", "text"), _tokenizer("piece_bpe_32k.model"), check=True)
+    return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"), "lossless")
 
 
 def run_exact_search(spark: SparkSession, base: str) -> DataFrame:

@@ -4,8 +4,8 @@ A BPE model merges neighbouring symbols by an agenda of candidates, best score f
 that comes up is skipped with a fixed probability.  Every occurrence of a word draws its own skips, by a hash of the seed, the
 document, its copy and the place in it, so segmentations vary wherever a word stands, are always the same for the same seed, and
 all decode to the same text.  Merges never cross into the next word, and what a word becomes depends only on which
-of its merges are skipped.  Each distinct word and set of skips thus goes through the agenda once and stays in a bounded memo of
-its Python worker.
+of its merges are skipped.  Each distinct word and set of skips thus goes through the agenda once, short words side by side, and stays in
+a bounded memo of its Python worker.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from sitelens.llm import text_bytes as tb
 from sitelens.llm.piece_encoder import PieceMemo, spread
 
 SPACE = "▁"
+MEMO_WORDS = 300_000
+_NEVER = 1 << 40
 SHORT_WORD = 22  # bytes; at most 3 * 21 candidates come up in such a word, so its skips fit 64 bits
 
 
@@ -33,7 +35,7 @@ class DropoutEncoder(PieceMemo):
     """Encodes and decodes with the pieces and scores of a BPE ``.model`` file with byte fallback."""
 
     def __init__(self, path: str, dropout: float = 0.1, seed: int = 0):
-        super().__init__()
+        super().__init__(MEMO_WORDS)
         model = SentencePieceProcessor(model_file=path)
         ids = range(model.vocab_size())
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
@@ -45,6 +47,15 @@ class DropoutEncoder(PieceMemo):
         self.text = np.frombuffer(b"".join(parts), np.uint8)
         self.sizes = np.array([len(p) for p in parts])
         self.begin = np.cumsum(self.sizes) - self.sizes
+        self.ids_by_rank = np.array(sorted(plain, key=lambda i: -model.get_score(i)), np.uint32)
+        self.characters = np.full(0x110000, -1, np.int32)
+        for piece, i in self.pieces.items():
+            if len(piece) == 1 and piece != SPACE:
+                self.characters[ord(piece)] = i
+        self.characters[ord(" ")] = self.pieces.get(SPACE, -1)
+        splits = [(self.pieces[p[:k]] << 32 | self.pieces[p[k:]], rank) for p, rank in self.order.items()
+                  for k in range(1, len(p)) if p[:k] in self.pieces and p[k:] in self.pieces]
+        self.pairs, self.pair_ranks = np.array(sorted(splits) or [(-1, 0)], np.int64).T.copy()
         self.seed = seed
         self.gap = -math.inf if dropout <= 0 else 0.0 if dropout >= 1 else 1 / math.log1p(-dropout)
 
@@ -91,7 +102,67 @@ class DropoutEncoder(PieceMemo):
             number += 1 + math.floor(math.log(1 - rng.random()) * self.gap)
             yield number
 
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the piece that each two symbols merge to, or ``_NEVER``."""
+        pair = left.astype(np.int64) << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.pair_ranks[at], _NEVER)
+
+    def segment_all(self, symbols: np.ndarray, word: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``segment`` for many short words side by side: each step takes every word's next candidate.
+
+        ``symbols`` are the ids of their characters and ``word`` the words' numbers, ascending.  Returns the pieces' ids and words.
+        """
+        done, number = [(symbols[:0], word[:0])], np.zeros(len(draws), np.uint64)
+        rank = np.full(len(symbols), _NEVER)
+        inner = np.flatnonzero(word[:-1] == word[1:])
+        rank[inner] = self._ranks(symbols[inner], symbols[inner + 1])
+        while len(symbols):
+            start = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            sizes = np.diff(np.append(start, len(word)))
+            place = np.arange(len(word)) - np.repeat(start, sizes)
+            best = np.minimum.reduceat(rank << 5 | place, start)
+            more = best < _NEVER << 5
+            going = np.repeat(more, sizes)
+            done.append((symbols[~going], word[~going]))
+            at = (start + (best & 31))[more] - (np.cumsum(~going) - ~going)[start[more]]
+            symbols, word, rank = symbols[going], word[going], rank[going]
+            own = word[at]
+            skipped = (draws[own] >> number[own] & np.uint64(1)).astype(bool)
+            number[own] += np.uint64(1)
+            rank[at[skipped]] = _NEVER
+            at = at[~skipped]
+            symbols[at] = self.ids_by_rank[rank[at]]
+            kept = np.ones(len(symbols), bool)
+            kept[at + 1] = False
+            symbols, word, rank = symbols[kept], word[kept], rank[kept]
+            at -= np.arange(len(at))
+            for left in (at[at > 0] - 1, at[at < len(word) - 1]):
+                inside = word[left] == word[left + 1]
+                rank[left[inside]] = self._ranks(symbols[left[inside]], symbols[left[inside] + 1])
+            rank[at[(at == len(word) - 1) | (word[np.minimum(at + 1, len(word) - 1)] != word[at])]] = _NEVER
+        return np.concatenate([x[0] for x in done]), np.concatenate([x[1] for x in done])
+
     def _learn(self, ranges: np.ndarray, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Short words of known characters go side by side, the others one by one."""
+        texts = [p.decode() for p in pieces]
+        sizes, nbytes = (np.fromiter(map(len, x), np.int64, len(x)) for x in (texts, pieces))
+        symbols = self.characters[np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)]
+        word = np.repeat(np.arange(len(texts)), sizes)
+        alone = nbytes > SHORT_WORD
+        alone[word[symbols < 0]] = True
+        together = ~alone[word]
+        found, of = self.segment_all(symbols[together], word[together], self.draws[ranges])
+        order = np.argsort(of, kind="stable")
+        lengths = np.bincount(of, minlength=len(texts))
+        rest = np.flatnonzero(alone)
+        first, more, ids = self._learn_each(ranges[rest], [pieces[i] for i in rest])
+        lengths[rest] = more
+        begin = np.cumsum(np.where(alone, 0, lengths)) - lengths
+        begin[rest] = first + len(found)
+        return begin, lengths, [found[order].astype(np.uint32), *ids]
+
+    def _learn_each(self, ranges: np.ndarray, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         found = []
         for draw, piece in zip(self.draws[ranges].tolist(), pieces):
             literal = piece.decode().split(SPACE)  # a U+2581 of the text itself is written as bytes
@@ -99,7 +170,7 @@ class DropoutEncoder(PieceMemo):
             for rest in literal[1:]:
                 ids += [self.bytes[b] for b in SPACE.encode()] + self.segment(rest.replace(" ", SPACE), self._skips(draw, len(piece)))
             found.append(ids)
-        lengths = np.array([len(ids) for ids in found])
+        lengths = np.array([len(ids) for ids in found], np.int64)
         return np.cumsum(lengths) - lengths, lengths, [np.array([i for ids in found for i in ids], np.uint32)]
 
     def _draw(self, occurrences: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -157,46 +228,51 @@ def _load(*settings) -> DropoutEncoder:
     return _loaded[settings]
 
 
-def _replace(df: DataFrame, column: str, kind: T.DataType, values) -> DataFrame:
-    """``df`` with a column that ``values`` makes from each batch, in place of one of that name."""
-    kept = [c for c in df.columns if c != column]
+def _replace(df: DataFrame, added: dict[str, T.DataType], values) -> DataFrame:
+    """``df`` with columns that ``values`` makes from each batch, in place of those of their names."""
+    kept = [c for c in df.columns if c not in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), values(batch)], [*kept, column])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *values(batch)], [*kept, *added])
 
-    return df.mapInArrow(run, T.StructType([*(T.StructField(c, df.schema[c].dataType) for c in kept), T.StructField(column, kind)]))
+    return df.mapInArrow(run, T.StructType([*(T.StructField(c, df.schema[c].dataType) for c in kept), *(T.StructField(c, t) for c, t in added.items())]))
 
 
-def encode_pieces(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0, check: bool = False) -> DataFrame:
     """``docs`` with ``ids``: each whole text's piece ids as little-endian 32-bit integers, replacing a column of that name.
 
     ``model`` is the path of a BPE .model file that all executors can read.  Every occurrence of a word draws its
     own skips by text, place, ``doc_id`` and, where ``docs`` has it, the number of the ``copy``; another ``seed`` gives others.
-    Null and empty texts have no ids.
+    Null and empty texts have no ids.  With ``check``, ``lossless`` tells whether the ids decode to the text again, in the same pass.
     """
-    def ids(batch: pa.RecordBatch) -> pa.Array:
+    def ids(batch: pa.RecordBatch) -> list[pa.Array]:
         encoder = _load(model, dropout, seed)
         data, offsets = tb.flat(batch["text"])
         rows = batch["ids"].to_numpy().view(np.uint64)
-        parts, ends = [], [np.zeros(1, np.int64)]
+        parts, ends, same = [], [np.zeros(1, np.int64)], []
         for a, b in tb.slices(offsets, 1 << 20):
-            found, first = encoder.encode(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], rows[a:b])
+            text, at = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
+            found, first = encoder.encode(text, at, rows[a:b])
             parts.append(found.astype("<u4"))
             ends.append(first[1:] + ends[-1][-1])
+            if check:
+                again, where = encoder.decode(found, first)
+                same += [np.array_equal(text[at[i]:at[i + 1]], again[where[i]:where[i + 1]]) for i in range(b - a)]
         where, flat = np.concatenate(ends) * 4, np.concatenate(parts) if parts else np.zeros(0, "<u4")
-        return pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(where), pa.py_buffer(flat)]).cast(pa.binary())
+        out = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(where), pa.py_buffer(flat)]).cast(pa.binary())
+        return [out, pa.array(same, pa.bool_())] if check else [out]
 
     row = F.xxhash64(*(c for c in ("doc_id", "copy") if c in docs.columns))
-    return _replace(docs.withColumn("ids", row), "ids", T.BinaryType(), ids)
+    return _replace(docs.withColumn("ids", row), {"ids": T.BinaryType()} | ({"lossless": T.BooleanType()} if check else {}), ids)
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     """``encoded`` with ``text`` from its ``ids``, replacing a column of that name.  No ids give an empty text."""
-    def text(batch: pa.RecordBatch) -> pa.Array:
+    def text(batch: pa.RecordBatch) -> list[pa.Array]:
         data, offsets = tb.flat(batch["ids"])
         found, ends = _load(model, 0.0, 0).decode(np.frombuffer(data.tobytes(), "<u4"), offsets // 4)
         where = pa.py_buffer(ends.astype(np.int64))
-        return pa.Array.from_buffers(pa.large_string(), len(batch), [None, where, pa.py_buffer(np.ascontiguousarray(found))]).cast(pa.string())
+        return [pa.Array.from_buffers(pa.large_string(), len(batch), [None, where, pa.py_buffer(np.ascontiguousarray(found))]).cast(pa.string())]
 
-    return _replace(encoded, "text", T.StringType(), text)
+    return _replace(encoded, {"text": T.StringType()}, text)

@@ -192,12 +192,26 @@ def test_merge_dropout_varies_and_decodes(docs, texts):
     assert ids[0] != ids[1] != ids[2]
     for x in (plain, one):
         assert {r.doc_id: r.text for r in merge_dropout.decode_pieces(x, model).select("doc_id", "text").collect()} == texts
+    checked = merge_dropout.encode_pieces(docs, model, 0.2, 1, check=True)
+    assert checked.where("lossless").count() == len(texts) and {r.doc_id: r.ids for r in checked.select("doc_id", "ids").collect()} == ids[1]
     from sentencepiece import SentencePieceProcessor
 
     library = SentencePieceProcessor(model_file=model)
     assert all(np.frombuffer(ids[0][i], "<u4").tolist() == library.encode(t) for i, t in texts.items())
 
 
+def test_words_side_by_side_match_one_by_one(texts):
+    encoder = merge_dropout.DropoutEncoder(tokenizer("piece_bpe_32k.model"))
+    words = sorted({w for t in texts.values() for w in t.split(" ")} | {"internationalisation", "日本語", "😀😀", "a▁b", "xyzzy" * 9})
+    raw, rng = [(" " + w).encode() for w in words], random.Random(3)
+    encoder.draws = np.array([sum(1 << k for k in range(64) if rng.random() < 0.2) for _ in raw], np.uint64)
+    found = []
+    for first, lengths, ids in (learn(np.arange(len(raw)), raw) for learn in (encoder._learn, encoder._learn_each)):
+        flat = np.concatenate(ids)
+        found.append([flat[a:a + n].tolist() for a, n in zip(first, lengths)])
+    assert found[0] == found[1]
+
+
 def test_merge_dropout_draws_for_every_occurrence(spark):
     """One word often, short and long, in documents and copies with equal texts: segmentations follow the skips' odds."""
     from sentencepiece import SentencePieceProcessor
