@@ -32,7 +32,7 @@ COMPARE_COST = 8
 HOT_ROWS = 100_000
 LONG_LIST = 16
 BROADCAST_ROWS = 1_000_000
-HUBS = 4
+HUBS = 2
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -177,12 +177,18 @@ def _spanning(active: DataFrame, groups: DataFrame | None) -> DataFrame:
     return rows.join(main.where("groups > 1").select("shingle", F.col("main.root").alias("main"), F.col("main.size").alias("size")), "shingle")
 
 
-def _to_hubs(rows: DataFrame, seed: int) -> DataFrame:
-    """Pairs of each document outside its list's largest group with a few of that group; of any, before there are groups."""
+def _to_hubs(rows: DataFrame, seed: int, percent: int) -> DataFrame:
+    """Pairs of each document outside its list's largest group with a few of that group; of any, before there are groups.
+
+    A near copy meets the same hub in most of its lists, so only pairs that share a third of the shortest prefix are compared.  Others
+    that are similar all the same stay apart for now.
+    """
     picks = [F.min(F.struct(F.xxhash64("content", F.lit(seed + k)), "content"))["content"] for k in range(HUBS)]
     hubs = rows.where("root = main or size = 1").groupBy("shingle").agg(F.array_distinct(F.array(*picks)).alias("hubs"))
-    pairs = rows.where("root <> main or size = 1").select("shingle", "content").join(hubs, "shingle").select("content", "hubs").distinct()
-    return pairs.select(F.col("content").alias("a"), F.explode("hubs").alias("b")).where("a <> b").distinct()
+    pairs = rows.where("root <> main or size = 1").select("shingle", "content", "n").join(hubs, "shingle").select(
+        F.col("content").alias("a"), "n", F.explode("hubs").alias("b")).where("a <> b")
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("n").alias("n")).where(
+        F.col("shared") * 300 >= F.col("n") * (100 - percent)).select("a", "b")
 
 
 def _apart(rows: DataFrame, percent: int) -> DataFrame:
@@ -234,7 +240,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     texts = written(docs.withColumn("id", F.coalesce("doc_id", F.lit(0))).join(needed, ["id", "mark"]).select("content", "text"), "shared-texts")
     long, links, groups = active.where((F.col("listed") >= LONG_LIST) | (F.col("parts") > 1)), None, None
     for step in range(2):
-        found = written(_compare(_to_hubs(_spanning(long, groups), step * HUBS), texts, size, percent), "links")
+        found = written(_compare(_to_hubs(_spanning(long, groups), step * HUBS, percent), texts, size, percent), "links")
         links = found if links is None else links.union(found)
         groups = components(links)
     more = written(_compare(_apart(written(_spanning(active, groups), "apart"), percent), texts, size, percent), "links")
