@@ -103,7 +103,9 @@ def box_stats(df: DataFrame, value: str, by: str | None = None) -> DataFrame:
         parts = overall.unionByName(rows.where(F.col("_g").isNotNull()).select(F.col("_g").alias("group"), "_v"))
     q = exact_quantiles(parts, "_v", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=["group"])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    q = q.withColumnRenamed("group", "_qg")
+    q = q.withColumnRenamed("group", "_qg").checkpoint()
+    if q.count() <= BROADCAST_GROUPS:  # the overall group holds every row, so its key isn't shuffled
+        q = F.broadcast(q)
     j = parts.join(q, F.col("group").eqNullSafe(F.col("_qg"))).select("group", "_v", "q1", "median", "q3", "iqr")
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
