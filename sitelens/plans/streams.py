@@ -23,7 +23,7 @@ def run_daily_review_volume_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def run_latest_listing_upsert(spark: SparkSession, base: str) -> DataFrame:
     out = run_folder(spark, "latest_listings")
-    return SL.upsert_feed(spark, read_table(spark, base, "review_feed"), out)
+    return SL.upsert_feed(spark, read_table(spark, base, "review_feed"), out).drop("categories", "price")
 
 
 DAILY_REVIEW_VOLUME_SQL = """

@@ -17,8 +17,9 @@ from sitelens.streaming.upsert import upsert_batch
 
 
 def fingerprint(cols) -> F.Column:
-    """SHA-256 of the row's values, so exact copies share one fingerprint."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
+    """SHA-256 of the row's values, times to the microsecond, so only exact copies share a fingerprint."""
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), options), 256)
 
 
 def merge_scrapes(batch: DataFrame, batch_id: int, folder: str) -> None:
@@ -45,8 +46,11 @@ def scrape_batches(feed: DataFrame, unit: str = "year") -> list:
 
 
 def upsert_feed(spark: SparkSession, feed: DataFrame, folder: str, unit: str = "year") -> DataFrame:
-    """Merge the feed period by period, in scrape order, and return the current table."""
-    period = F.date_trunc(unit, "scraped_at")
+    """Merge the feed period by period, in scrape order, and return the current table.
+
+    Each period is a plain range of scrape times, which reaches the scan.
+    """
+    time = F.col("scraped_at")
     for i, p in enumerate(scrape_batches(feed, unit)):
-        merge_scrapes(feed.where(period == F.lit(p)), i, folder)
+        merge_scrapes(feed.where((time >= F.lit(p)) & (time < F.lit(p) + F.expr(f"INTERVAL 1 {unit}"))), i, folder)
     return current_listings(spark, folder)

@@ -91,3 +91,12 @@ def test_latest_listing_upsert(spark, data_root, tmp_path):
     SL.merge_scrapes(feed.where("year(scraped_at) = 2022"), 0, folder)
     after = sorted(map(tuple, SL.current_listings(spark, folder).collect()))
     assert before == after
+
+
+def test_scrapes_within_a_millisecond_both_count(spark, tmp_path):
+    # Made-up scrapes at the turn of a year, 100 microseconds apart, one of them twice.
+    values = ", ".join(f"('p', 't', '4', '1', 'c', 'c', 's', 'v', '$', TIMESTAMP '{t}')" for t in (
+        "2022-12-31 23:59:59.9999", "2023-01-01 00:00:00", "2023-01-01 00:00:00.0001", "2023-01-01 00:00:00.0001"))
+    feed = spark.sql(f"SELECT * FROM VALUES {values} AS f(place_key, title, totalScore, reviewsCount, categoryName, categories, street, city, price, scraped_at)")
+    row = SL.upsert_feed(spark, feed, str(tmp_path / "close")).first()
+    assert row["scrape_count"] == 3 and row["scraped_at"].microsecond == 100
