@@ -154,7 +154,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int |
     """Encode every whole text with a ``tokenizers`` file and write the ids to the new folder ``path``.
 
     Null texts are empty; ``end_id`` follows each document.  Documents stand in ascending doc_id order, null
-    first; rows with equal ids stand in order of their texts.
+    first; rows with equal ids stand in order of their texts.  The files' names and the blocks in each file keep that order.
     """
     ordered = docs.select("doc_id", F.col("text").cast("string")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     raw = written(ordered.mapInArrow(
@@ -175,12 +175,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int |
                 data, checkpoints = code.encode(_wide(batch["ids"][k].as_py()))
                 start = int(starts[batch["part"][k].as_py()]) + batch["before"][k].as_py()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([start], pa.int64()), batch["doc_ids"][k:k + 1], batch["lengths"][k:k + 1], pa.array([data.tobytes()], pa.binary()),
+                    [batch["part"][k:k + 1], pa.array([start], pa.int64()), batch["doc_ids"][k:k + 1], batch["lengths"][k:k + 1], pa.array([data.tobytes()], pa.binary()),
                      pa.ListArray.from_arrays([0, len(checkpoints)], pa.array(checkpoints))],
-                    ["start", "doc_ids", "lengths", "data", "checkpoints"])
+                    ["part", "start", "doc_ids", "lengths", "data", "checkpoints"])
 
     spark.createDataFrame([(int(i), int(b)) for i, b in zip(ids, bits)], "id long, bits long").coalesce(1).write.parquet(f"{path}/codes")
-    raw.mapInArrow(pack, "start long, doc_ids array<long>, lengths array<long>, data binary, checkpoints array<long>").write.parquet(f"{path}/blocks")
+    packed = raw.mapInArrow(pack, "part int, start long, doc_ids array<long>, lengths array<long>, data binary, checkpoints array<long>")
+    # Spark reads the raw ids back largest file first; each part becomes one file again, in its place.
+    packed = packed.repartitionById(max(starts, default=0) + 1, "part").sortWithinPartitions("start").drop("part")
+    packed.write.parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

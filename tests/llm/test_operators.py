@@ -160,6 +160,47 @@ def test_mix_comes_near_targets(docs):
     assert numbered.select("doc_id", "copy").distinct().count() == numbered.count() == copies.count() > numbered.where("copy = 0").count()
 
 
+def test_mix_is_a_pareto_sample(spark):
+    """Made-up sources of short and long texts, against expected copies found by bisection and one sorted list of ranks."""
+    rng = random.Random(6)
+    docs = spark.createDataFrame([(i, "w " * rng.choice((0, 3, 40, 900)), "abcd"[min(i % 7, 3)]) for i in range(6000)], "doc_id long, text string, source string")
+    rows = mixing.mix_report(docs, seed=5).join(docs.select("doc_id", "source"), "doc_id")
+    rows = rows.withColumn("u", (F.shiftrightunsigned(F.xxhash64(F.lit(5), "doc_id"), 11) + 0.5) / float(1 << 53)).toPandas()
+    for _, part in rows.groupby("source"):
+        size, target = part["size"].to_numpy(), part["target"].iloc[0]
+        digits = np.array([len(f"{n:b}") for n in size])
+        low, high = 0.0, 2.0
+        for _ in range(100):
+            level = (low + high) / 2
+            low, high = (level, high) if (np.minimum(2, digits * level) * size).sum() < target else (low, level)
+        expected = np.minimum(2, digits * high)
+        whole = np.floor(expected + 1e-9)
+        chance = np.maximum(expected - whole, 0)
+        open_ = np.flatnonzero(chance > 0)
+        u = part["u"].to_numpy()[open_]
+        order = open_[np.argsort(u / (1 - u) * (1 - chance[open_]) / chance[open_])]
+        end = np.cumsum(size[order])
+        copies = whole.copy()
+        copies[order[end - size[order] / 2 <= target - (whole * size).sum()]] += 1
+        assert (part["taken"] == copies * size).all()
+        for n in (3, 40, 900):
+            assert abs(copies[size == n].mean() - expected[size == n][0]) < 0.12
+
+
+def test_token_files_stand_in_order(spark):
+    """The first file holds the smallest ids, though its made-up texts are the shortest."""
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.expr("repeat('some words ', cast(id as int))").alias("text"))
+    path = run_folder(spark, "test-token-files")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        token_files.write_token_files(docs, path, tokenizer("byte_bpe_50k.json"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    blocks = spark.read.parquet(f"{path}/blocks").select(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("row"), "start", "doc_ids").collect()
+    assert len({b.file for b in blocks}) > 1
+    assert [i for b in sorted(blocks, key=lambda b: (b.file.rsplit("/", 1)[1], b.row)) for i in b.doc_ids] == list(range(400))
+
+
 def test_token_files_and_counts_match_the_library(spark, docs, texts):
     from tokenizers import Tokenizer
 
