@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitelens.session import run_folder
+from sitelens.session import job_folder, run_folder
 from sitelens.sources.tables import read_table
 from sitelens.streaming import listings as SL
 from sitelens.streaming import reviews as SR
 
 
 def run_review_sentiment_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Stream the review table into per-place sentiment rows (checkpointed, upserted)."""
-    out = run_folder(spark, "review_sentiment_stream")
-    return SR.sentiment_stream(spark, base, f"{out}/table", f"{out}/checkpoint", pattern="review_texts.parquet")
+    """Stream the review files into per-place sentiment rows; a later run reads only the files added since."""
+    out = job_folder(spark, "review_sentiment_stream", base)
+    return SR.sentiment_stream(spark, base, f"{out}/table", f"{out}/checkpoint")
 
 
 def run_daily_review_volume_stream(spark: SparkSession, base: str) -> DataFrame:
-    out = run_folder(spark, "daily_review_volume_stream")
-    return SR.daily_volume_stream(spark, base, f"{out}/table", f"{out}/checkpoint", pattern="review_texts.parquet")
+    """Stream the review files into daily volumes per place; a later run reads only the files added since."""
+    out = job_folder(spark, "daily_review_volume_stream", base)
+    return SR.daily_volume_stream(spark, base, f"{out}/table", f"{out}/checkpoint")
 
 
 def run_latest_listing_upsert(spark: SparkSession, base: str) -> DataFrame:

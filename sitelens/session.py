@@ -8,6 +8,7 @@ checkpoints so that a lost executor never loses work.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -64,6 +65,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/sitelens/{job}/{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder under the shared folder that every run of ``job`` over ``source`` shares, so that a run resumes the one before."""
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{root}/sitelens/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:32]}"
+
+
 def local_path(uri: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can open a local path."""
     if uri.startswith("file://"):

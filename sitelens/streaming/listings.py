@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.operators.reviews import FEED_COLUMNS, latest_listing
-from sitelens.streaming.upsert import upsert_batch
+from sitelens.streaming.upsert import BATCH, compact, table_rows, upsert_batch
 
 
 def fingerprint(cols) -> F.Column:
@@ -30,11 +30,16 @@ def merge_scrapes(batch: DataFrame, batch_id: int, folder: str) -> None:
     upsert_batch(seen, batch_id, f"{folder}/seen")
 
 
+def compact_listings(spark: SparkSession, folder: str) -> None:
+    """Merge all batches so far into one latest row per place and its distinct fingerprints."""
+    compact(spark, f"{folder}/latest", lambda rows: latest_listing(rows.drop(BATCH)))
+    compact(spark, f"{folder}/seen", lambda rows: rows.select("place_key", "fingerprint").distinct())
+
+
 def current_listings(spark: SparkSession, folder: str) -> DataFrame:
     """One row per place: the latest scrape over all batches and the number of distinct scrapes."""
-    rows = spark.read.parquet(f"{folder}/latest").drop("_batch")
-    latest = latest_listing(rows)
-    counts = spark.read.parquet(f"{folder}/seen").groupBy("place_key").agg(
+    latest = latest_listing(table_rows(spark, f"{folder}/latest").drop(BATCH))
+    counts = table_rows(spark, f"{folder}/seen").groupBy("place_key").agg(
         F.count_distinct("fingerprint").alias("scrape_count"))
     return latest.join(counts, "place_key").select(*FEED_COLUMNS, "scrape_count")
 
@@ -45,12 +50,14 @@ def scrape_batches(feed: DataFrame, unit: str = "year") -> list:
     return [r[0] for r in feed.select(period.alias("p")).distinct().orderBy("p").collect()]
 
 
-def upsert_feed(spark: SparkSession, feed: DataFrame, folder: str, unit: str = "year") -> DataFrame:
+def upsert_feed(spark: SparkSession, feed: DataFrame, folder: str, unit: str = "year", compact_every: int = 100) -> DataFrame:
     """Merge the feed period by period, in scrape order, and return the current table.
 
-    Each period is a plain range of scrape times, which reaches the scan.
+    Each period is a plain range of scrape times, which reaches the scan.  The table is compacted every so many periods.
     """
     time = F.col("scraped_at")
     for i, p in enumerate(scrape_batches(feed, unit)):
         merge_scrapes(feed.where((time >= F.lit(p)) & (time < F.lit(p) + F.expr(f"INTERVAL 1 {unit}"))), i, folder)
+        if (i + 1) % compact_every == 0:
+            compact_listings(spark, folder)
     return current_listings(spark, folder)

@@ -8,12 +8,14 @@ the last committed batch: no review is lost or counted twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.functions.parsing import utc_date
 from sitelens.functions.text import lexicon_label
-from sitelens.streaming.upsert import read_current, upsert_batch
+from sitelens.streaming.upsert import compact, latest_rows, read_current, upsert_batch
 
 LABELS = ("Positive", "Negative", "Neutral")
 
@@ -58,11 +60,13 @@ def daily_volume_updates(stream: DataFrame) -> DataFrame:
     return agg.select("place_key", utc_date(F.col("_day.start")).alias("day"), "reviews", "avg_rating")
 
 
-def run_upserting(updates: DataFrame, table: str, checkpoint: str, available_now: bool = True,
-                  processing_time: str | None = None):
-    """Start the stream, upserting each micro-batch's changed rows into ``table``."""
+def run_upserting(updates: DataFrame, table: str, checkpoint: str, key: Sequence[str], available_now: bool = True,
+                  processing_time: str | None = None, compact_every: int = 100):
+    """Start the stream, upserting each micro-batch's changed rows into ``table``, compacted every so many batches."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(batch, batch_id, table)
+        if (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, table, lambda rows: latest_rows(rows, key))
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     if available_now:
@@ -73,17 +77,20 @@ def run_upserting(updates: DataFrame, table: str, checkpoint: str, available_now
 
 
 def sentiment_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                     pattern: str = "review_texts*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+                     pattern: str = "review_texts*.parquet", max_files_per_trigger: int | None = None,
+                     compact_every: int = 100) -> DataFrame:
     """Process every review file present now and return the per-place rollup table."""
     q = run_upserting(sentiment_updates(review_stream(spark, source, pattern, max_files_per_trigger)),
-                      table, checkpoint)
+                      table, checkpoint, ["place_key"], compact_every=compact_every)
     q.awaitTermination()
     return read_current(spark, table, ["place_key"])
 
 
 def daily_volume_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        pattern: str = "review_texts*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+                        pattern: str = "review_texts*.parquet", max_files_per_trigger: int | None = None,
+                        compact_every: int = 100) -> DataFrame:
+    """Process every review file present now and return the table of daily volumes per place."""
     q = run_upserting(daily_volume_updates(review_stream(spark, source, pattern, max_files_per_trigger)),
-                      table, checkpoint)
+                      table, checkpoint, ["place_key", "day"], compact_every=compact_every)
     q.awaitTermination()
     return read_current(spark, table, ["place_key", "day"])

@@ -3,12 +3,14 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sitelens.operators import reviews as R
 from sitelens.plans import reviews as PR
 from sitelens.plans import streams as P
 from sitelens.streaming import listings as SL
 from sitelens.streaming import reviews as SR
+from sitelens.streaming import upsert as U
 from tests.oracle import assert_frames_close, assert_same, duck
 
 
@@ -100,3 +102,62 @@ def test_scrapes_within_a_millisecond_both_count(spark, tmp_path):
     feed = spark.sql(f"SELECT * FROM VALUES {values} AS f(place_key, title, totalScore, reviewsCount, categoryName, categories, street, city, price, scraped_at)")
     row = SL.upsert_feed(spark, feed, str(tmp_path / "close")).first()
     assert row["scrape_count"] == 3 and row["scraped_at"].microsecond == 100
+
+
+def test_replaying_a_compacted_batch_changes_nothing(spark, tmp_path):
+    path = str(tmp_path / "keyed")
+
+    def put(batch, rows):
+        U.upsert_batch(spark.createDataFrame(rows, "k INT, v STRING"), batch, path)
+
+    def current():
+        return {r.k: r.v for r in U.read_current(spark, path, ["k"]).collect()}
+
+    def compact():
+        U.compact(spark, path, lambda rows: U.latest_rows(rows, ["k"]))
+
+    put(0, [(1, "a"), (2, "a")])
+    put(1, [(2, "b"), (3, None)])
+    put(5, [(4, "f")])
+    before = current()
+    compact()
+    assert current() == before == {1: "a", 2: "b", 3: None, 4: "f"}
+    put(0, [(1, "replayed"), (2, "replayed")])
+    assert current() == before
+    put(3, [(1, "d"), (4, "d")])  # an older batch that no snapshot contains yet
+    put(6, [(3, "g")])
+    after = {1: "d", 2: "b", 3: "g", 4: "f"}
+    assert current() == after
+    compact()
+    compact()
+    assert current() == after
+    assert U._newest_snapshot(spark, path)[::2] == (2, [(0, 1), (3, 3), (5, 6)])
+
+
+def test_compacted_listings_stay_the_same(spark, data_root, tmp_path):
+    feed = spark.read.parquet(f"{data_root}/odd/review_feed.parquet")
+    plain, compacted = (SL.upsert_feed(spark, feed, str(tmp_path / name), compact_every=every) for name, every in (("a", 100), ("b", 2)))
+    assert plain.exceptAll(compacted).isEmpty() and compacted.exceptAll(plain).isEmpty()
+    SL.merge_scrapes(feed.where("year(scraped_at) = 2022").withColumn("title", F.lit("replayed")), 0, str(tmp_path / "b"))
+    again = SL.current_listings(spark, str(tmp_path / "b"))
+    assert plain.exceptAll(again).isEmpty() and again.exceptAll(plain).isEmpty()
+
+
+def test_stream_jobs_resume_and_compact(spark, data_root, tmp_path):
+    """A second run reads only the new file; compaction after every batch changes no result."""
+    base = f"{data_root}/odd"
+    files = _split_reviews(f"{base}/review_texts.parquet", 2)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    os.rename(files[0], landing / "review_texts-0.parquet")
+    first = P.run_daily_review_volume_stream(spark, str(landing)).count()
+    table = f"{P.job_folder(spark, 'daily_review_volume_stream', str(landing))}/table"
+    batches = [spark.read.parquet(table).select("_batch").distinct().count()]
+    assert P.run_daily_review_volume_stream(spark, str(landing)).count() == first
+    batches.append(spark.read.parquet(table).select("_batch").distinct().count())
+    os.rename(files[1], landing / "review_texts-1.parquet")
+    assert_same(P.run_daily_review_volume_stream(spark, str(landing)), duck(base), P.DAILY_REVIEW_VOLUME_SQL)
+    batches.append(spark.read.parquet(table).select("_batch").distinct().count())
+    assert batches == [1, 1, 2]
+    got = SR.daily_volume_stream(spark, str(landing), str(tmp_path / "t"), str(tmp_path / "c"), max_files_per_trigger=1, compact_every=1)
+    assert_same(got, duck(base), P.DAILY_REVIEW_VOLUME_SQL)
