@@ -22,12 +22,15 @@ LABELS = ("Positive", "Negative", "Neutral")
 
 def review_stream(spark: SparkSession, folder: str, pattern: str = "review_texts*.parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Review Parquet files under ``folder`` as a stream; the schema comes from the files present."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Review Parquet files under ``folder`` as a stream; the schema comes from the files present.
+
+    What matches ``pattern`` may be a file or, as Spark writes larger tables, a folder of files.
+    """
+    path = f"{folder.rstrip('/')}/{pattern}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def sentiment_updates(stream: DataFrame) -> DataFrame:

@@ -72,6 +72,21 @@ def test_daily_volume_stream_in_parts_keeps_late_reviews(spark, data_root, tmp_p
     assert_same(got, duck(base), P.DAILY_REVIEW_VOLUME_SQL)
 
 
+def _review_folder(base, tmp_path):
+    """The review table as Spark writes larger ones: a folder of part files."""
+    table = tmp_path / "landing" / "review_texts.parquet"
+    table.mkdir(parents=True)
+    for i, f in enumerate(_split_reviews(f"{base}/review_texts.parquet", 2)):
+        os.rename(f, table / f"part-{i}.parquet")
+    return str(tmp_path / "landing")
+
+
+def test_daily_volume_stream_reads_a_table_folder(spark, data_root, tmp_path):
+    base = f"{data_root}/odd"
+    got = P.run_daily_review_volume_stream(spark, _review_folder(base, tmp_path))
+    assert_same(got, duck(base), P.DAILY_REVIEW_VOLUME_SQL)
+
+
 def test_latest_listing_upsert(spark, data_root, tmp_path):
     base = f"{data_root}/odd"
     got = P.run_latest_listing_upsert(spark, base)
