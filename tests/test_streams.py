@@ -87,6 +87,13 @@ def test_daily_volume_stream_reads_a_table_folder(spark, data_root, tmp_path):
     assert_same(got, duck(base), P.DAILY_REVIEW_VOLUME_SQL)
 
 
+def test_sentiment_stream_reads_a_table_folder(spark, data_root, tmp_path):
+    base = f"{data_root}/odd"
+    got = P.run_review_sentiment_stream(spark, _review_folder(base, tmp_path))
+    want = R.sentiment_rollup(R.lexicon_sentiment(R.distinct_reviews(spark.read.parquet(f"{base}/review_texts.parquet"))))
+    assert_frames_close(got, want.select(*got.columns))
+
+
 def test_latest_listing_upsert(spark, data_root, tmp_path):
     base = f"{data_root}/odd"
     got = P.run_latest_listing_upsert(spark, base)
