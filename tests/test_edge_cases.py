@@ -142,6 +142,17 @@ def test_cube_levels_equal_brute_force(spark, leaf_points, max_level):
     assert got == want
 
 
+def test_crowded_cube_is_dealt_to_tasks_without_losing_pairs(spark):
+    """Some 600 made-up points in one district, at most about 50 in a task."""
+    rng = np.random.default_rng(3)
+    lat, lon = 49.28 + rng.normal(0, 0.004, 600), -123.12 + rng.normal(0, 0.004, 600)
+    df = spark.createDataFrame([(float(a), float(b), "A") for a, b in zip(lat, lon)], "latitude DOUBLE, longitude DOUBLE, primary_category STRING")
+    got = {(r["_klat"], r["_klon"]): (r["_n_all"], r["_n_same"]) for r in spatial.radius_counts(df, df, task_points=50).collect()}
+    xyz = _ecef(lat, lon)
+    near = (((xyz[:, None, :] - xyz[None, :, :]) ** 2).sum(-1) <= 500.0 ** 2).sum(axis=1)
+    assert got == {(float(a), float(b)): (int(n), int(n)) for a, b, n in zip(lat, lon, near)}
+
+
 @pytest.mark.parametrize("leaf_points", [1, 10 ** 6])
 def test_category_totals_equal_brute_force(spark, leaf_points):
     """Per-category counts and value sums around separate probe points match a direct scan."""
