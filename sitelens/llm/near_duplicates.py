@@ -7,8 +7,10 @@ frequencies along its prefix, from a fixed-size count of all shingles.  Two docu
 smaller of their depths.
 
 Exact copies count as one.  In a long list of documents that share a prefix shingle, counting all pairs would
-cost its square.  So the documents of long lists first meet a few hubs of their list, picked by hash, and
-then hubs of the list's largest group.  These links join most of a group of near copies; after them, only
+cost its square.  So the documents of long lists first meet a few hubs of their list, and then hubs of the list's
+largest group.  One hub is the most typical document, whose shingles occur most often in others: of near copies of one
+text, it is the least edited, and links with nearly all that link with any.  The others are picked by hash.  These
+links join most of a group of near copies; after them, only
 pairs that are still apart are counted and compared.  Pairs already joined can't change what is
 reachable, so groups are the same as from all pairs.
 """
@@ -177,6 +179,21 @@ def _spanning(active: DataFrame, groups: DataFrame | None) -> DataFrame:
     return rows.join(main.where("groups > 1").select("shingle", F.col("main.root").alias("main"), F.col("main.size").alias("size")), "shingle")
 
 
+def _typical(long: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """Add ``typical`` to the rows of long lists: in how many of their documents a shingle of this one occurs, on average."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, hashes, first in _sets(batch["text"], size):
+                content = batch["content"].take(pa.array(np.repeat(np.arange(a, b), np.diff(first))))
+                yield pa.RecordBatch.from_arrays([content, pa.array(hashes.view(np.int64))], ["content", "shingle"])
+
+    shingles = texts.join(_small(long.select("content").distinct()), "content", "left_semi").select("content", "text").mapInArrow(
+        read, "content long, shingle long")
+    often = _small(shingles.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1"))
+    return long.join(_small(shingles.join(often, "shingle").groupBy("content").agg(F.sum("often").alias("often"))), "content").withColumn(
+        "typical", F.col("often") / F.col("n")).drop("often")
+
+
 def _to_hubs(rows: DataFrame, seed: int, percent: int) -> DataFrame:
     """Pairs of each document outside its list's largest group with a few of that group; of any, before there are groups.
 
@@ -184,6 +201,7 @@ def _to_hubs(rows: DataFrame, seed: int, percent: int) -> DataFrame:
     that are similar all the same stay apart for now.
     """
     picks = [F.min(F.struct(F.xxhash64("content", F.lit(seed + k)), "content"))["content"] for k in range(HUBS)]
+    picks.append(F.max(F.struct("typical", "content"))["content"])
     hubs = rows.where("root = main or size = 1").groupBy("shingle").agg(F.array_distinct(F.array(*picks)).alias("hubs"))
     pairs = rows.where("root <> main or size = 1").select("shingle", "content", "n").join(hubs, "shingle").select(
         F.col("content").alias("a"), "n", F.explode("hubs").alias("b")).where("a <> b")
@@ -239,6 +257,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     needed = _small(first.join(active.select("content").distinct(), "content").select("content", "first.*"))
     texts = written(docs.withColumn("id", F.coalesce("doc_id", F.lit(0))).join(needed, ["id", "mark"]).select("content", "text"), "shared-texts")
     long, links, groups = active.where((F.col("listed") >= LONG_LIST) | (F.col("parts") > 1)), None, None
+    long = written(_typical(long, texts, size), "long-lists")
     for step in range(2):
         found = written(_compare(_to_hubs(_spanning(long, groups), step * HUBS, percent), texts, size, percent), "links")
         links = found if links is None else links.union(found)

@@ -79,6 +79,26 @@ def test_near_duplicates_match_all_pairs(docs, texts, monkeypatch):
     assert found == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_near_copies_of_one_text_rarely_meet_each_other(spark, monkeypatch):
+    """Invented words, four of them replaced in each copy but one: all link through that one."""
+    rng = random.Random(3)
+    base, rows = [f"w{i}" for i in range(150)], []
+    for i in range(300):
+        copy = list(base)
+        for k in rng.sample(range(150), 0 if i == 7 else 4):
+            copy[k] = f"own{i}x{k}"
+        rows.append((i, " ".join(copy)))
+    met, apart = [], near_duplicates._apart
+
+    def counted(*args):
+        met.append(apart(*args).count())
+        return apart(*args)
+
+    monkeypatch.setattr(near_duplicates, "_apart", counted)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0} and met[0] < 30
+
+
 def repeated_words(texts):
     """Words of each text that lie in 50 words which another text has too, by comparing all windows."""
     words = {i: WORD.findall(t.translate(LOWER)) for i, t in texts.items()}
